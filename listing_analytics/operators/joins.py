@@ -1,0 +1,32 @@
+"""Joins against small sides whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from listing_analytics import config
+
+
+def bounded(small: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The side is persisted (memory, spilling to disk) so that the count and
+    the join read it once. Beyond the limit it is returned unmarked and the
+    join shuffles both sides; adaptive execution then splits skewed keys.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def join_bounded(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = config.BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` when it is proven small."""
+    return big.join(bounded(small, max_rows), on, how)

@@ -1,0 +1,7 @@
+-- Stored listings usable for analysis: item and price present, at or after
+-- the analysis cutoff.
+SELECT *
+FROM auction_listings
+WHERE item_id IS NOT NULL
+  AND unit_price IS NOT NULL
+  AND snapshot_timestamp >= TIMESTAMPTZ '2026-07-14 00:03:11+00'
