@@ -9,6 +9,7 @@ import os
 from importlib import resources
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -45,6 +46,10 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:
@@ -55,6 +60,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
