@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics import config
 
+# Verdicts already taken, per DataFrame object, so that a dimension passed
+# to several operators is counted once.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
 
 def bounded(small: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
@@ -16,9 +22,14 @@ def bounded(small: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> Dat
     the join read it once. Beyond the limit it is returned unmarked and the
     join shuffles both sides; adaptive execution then splits skewed keys.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    known = _CHECKED.get(small)
+    if known is not None:
+        return known
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    verdict = F.broadcast(kept) if n <= max_rows else kept
+    _CHECKED[small] = verdict
+    return verdict
 
 
 def join_bounded(

@@ -10,6 +10,8 @@ before any array is touched, and listing counts use distinct
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,11 +129,20 @@ def payload_flatten(payloads: DataFrame) -> DataFrame:
     )
 
 
+_FLAGGED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def basket_flags(basket: DataFrame) -> DataFrame:
+    """Distinct tracked ids with ``in_basket`` = true, size-checked once."""
+    if basket not in _FLAGGED:
+        ids = basket.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+        _FLAGGED[basket] = bounded(ids.withColumn("in_basket", F.lit(True)))
+    return _FLAGGED[basket]
+
+
 def with_basket_flag(listings: DataFrame, basket: DataFrame) -> DataFrame:
     """Add ``in_basket``: the listing's item is a tracked item."""
-    ids = basket.select("item_id").where(F.col("item_id").isNotNull()).distinct()
-    flagged = ids.withColumn("in_basket", F.lit(True))
-    out = listings.join(bounded(flagged), "item_id", "left")
+    out = listings.join(basket_flags(basket), "item_id", "left")
     return out.withColumn("in_basket", F.coalesce("in_basket", F.lit(False)))
 
 
@@ -141,8 +152,10 @@ def polls(payloads: DataFrame, basket: DataFrame) -> DataFrame:
     A poll is rejected whole when a document's header is neither absent,
     empty nor an HTTP date; else when any listing lacks its item id; else
     when a basket listing lacks its own id. Columns: fetched_at,
-    snapshot_timestamp, reason (NULL when accepted), accepted, n_documents,
-    n_listings, landed_at (earliest).
+    snapshot_timestamp (NULL when rejected), header_snapshot (the time the
+    header names, also for a rejected poll; NULL when malformed), reason
+    (NULL when accepted), accepted, n_documents, n_listings, landed_at
+    (earliest).
     """
     per_doc = documents(payloads).groupBy(POLL).agg(
         F.count(F.lit(1)).alias("n_documents"),
@@ -168,6 +181,7 @@ def polls(payloads: DataFrame, basket: DataFrame) -> DataFrame:
     return joined.select(
         POLL,
         F.when(reason.isNull(), F.col("snapshot_timestamp")).alias("snapshot_timestamp"),
+        F.col("snapshot_timestamp").alias("header_snapshot"),
         reason.alias("reason"),
         reason.isNull().alias("accepted"),
         "n_documents",

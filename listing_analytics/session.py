@@ -45,6 +45,9 @@ def local_session(app_name: str = "listing-analytics", cores: str = "*") -> Spar
     return configure(spark)
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -53,10 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     made and registered as the session's checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    app = sc.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="listing-analytics-")
-    sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="listing-analytics-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    _ROOTS[app] = root
     return root
 
 

@@ -38,19 +38,25 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def create_listing_store(history: DataFrame, path: str) -> None:
-    """Write an existing listing history as a new store at ``path``."""
-    _write(history.select(*LISTING_COLUMNS, *extra_columns(history)), path, "errorifexists")
+# Lineage kept beside the listing columns: the document and poll that
+# supplied an ingested row (NULL for rows of a seeded history).
+LINEAGE = [("payload_id", "bigint"), ("fetched_at", "timestamp")]
 
 
-def extra_columns(df: DataFrame) -> list[str]:
-    """Lineage columns a store keeps beside the listing columns."""
-    return [c for c in ("payload_id", "fetched_at") if c in df.columns]
+def create_listing_store(history: DataFrame, path: str) -> None:
+    """Write an existing listing history as a new store at ``path``."""
+    lineage = [F.lit(None).cast(t).alias(c) for c, t in LINEAGE]
+    _write(history.select(*LISTING_COLUMNS, *lineage), path, "errorifexists")
 
 
 def append_listings(rows: DataFrame, path: str) -> None:
     """Append rows to the listing store; new files only, old rows untouched."""
-    _write(rows, path, "append")
+    _write(rows.select(*LISTING_COLUMNS, *[c for c, _ in LINEAGE]), path, "append")
+
+
+def partition_path(path: str, snapshot_date, snapshot_key: str) -> str:
+    """Folder of one snapshot's partition below a stored table."""
+    return f"{path}/{DATE_COL}={snapshot_date}/{SNAP_COL}={snapshot_key}"
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

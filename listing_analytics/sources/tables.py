@@ -30,8 +30,12 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+        if name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        # One DataFrame per table, so size checks on a dimension run once.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
