@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from listing_analytics.schemas import LISTING_COLUMNS, MART_COLUMNS
+from listing_analytics.schemas import LISTING, LISTING_COLUMNS, MART_COLUMNS
 
 DATE_COL = "snapshot_date"
 SNAP_COL = "snapshot_key"
@@ -59,9 +60,50 @@ def partition_path(path: str, snapshot_date, snapshot_key: str) -> str:
     return f"{path}/{DATE_COL}={snapshot_date}/{SNAP_COL}={snapshot_key}"
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a stored table, partition columns included."""
-    return spark.read.parquet(path)
+_PARTITION_FIELDS = [T.StructField(DATE_COL, T.DateType()), T.StructField(SNAP_COL, T.StringType())]
+
+LISTING_STORE = T.StructType(
+    [LISTING[c] for c in LISTING_COLUMNS]
+    + [T.StructField("payload_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+    + _PARTITION_FIELDS
+)
+
+MART_STORE = T.StructType(
+    [
+        T.StructField("item_id", T.IntegerType()),
+        T.StructField("item_name", T.StringType()),
+        T.StructField("snapshot_timestamp", T.TimestampType()),
+        T.StructField("min_price_gold", T.DecimalType(19, 4)),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("listing_count", T.LongType()),
+        T.StructField("price_stddev", T.DoubleType()),
+        T.StructField("price_cv", T.DoubleType()),
+    ]
+    + _PARTITION_FIELDS
+)
+
+
+def clear_snapshots(spark: SparkSession, path: str, snapshots: DataFrame, schema: T.StructType) -> None:
+    """Replace the partitions of the given snapshots with empty ones.
+
+    A partitioned overwrite leaves alone a snapshot it has no rows for, so a
+    snapshot whose rows all went away is overwritten here with an empty
+    file. ``snapshots`` holds the few snapshot times one batch emptied; their
+    partition keys are gathered on the driver to name the folders.
+    """
+    data_fields = [f for f in schema.fields if f.name not in PARTITIONS]
+    empty = spark.createDataFrame([], T.StructType(data_fields))
+    keys = with_partitions(snapshots.select("snapshot_timestamp").distinct()).select(*PARTITIONS)
+    for part in keys.collect():
+        empty.write.mode("overwrite").parquet(partition_path(path, part[DATE_COL], part[SNAP_COL]))
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType = LISTING_STORE) -> DataFrame:
+    """All rows of a stored table, partition columns included.
+
+    The declared schema is used, so an empty store reads as no rows.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -83,4 +125,4 @@ def overwrite_mart_snapshots(mart: DataFrame, path: str) -> None:
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    return read_store(spark, path).select(*MART_COLUMNS)
+    return read_store(spark, path, MART_STORE).select(*MART_COLUMNS)
