@@ -20,13 +20,21 @@ from listing_analytics.schemas import LISTING_COLUMNS
 KEY = ["snapshot_timestamp", "auction_id"]
 
 
-def basket_offers(payloads: DataFrame, basket: DataFrame, poll_table: DataFrame | None = None) -> DataFrame:
+def basket_offers(
+    payloads: DataFrame,
+    basket: DataFrame,
+    poll_table: DataFrame | None = None,
+    accepted: DataFrame | None = None,
+) -> DataFrame:
     """Basket listings of accepted polls, one row per offered element.
 
-    Columns: snapshot_timestamp, auction_id, item_id, quantity, unit_price,
+    ``accepted`` may pass ``accepted_listings`` already computed. Columns:
+    snapshot_timestamp, auction_id, item_id, quantity, unit_price,
     landed_at, payload_id, pos, fetched_at.
     """
-    rows = pl.accepted_listings(payloads, basket, poll_table).where("in_basket")
+    if accepted is None:
+        accepted = pl.accepted_listings(payloads, basket, poll_table)
+    rows = accepted.where("in_basket")
     return rows.select(
         *KEY, "item_id", "quantity", "unit_price", "landed_at", "payload_id", "pos", "fetched_at"
     )
@@ -54,11 +62,11 @@ def stored_keys_of(existing: DataFrame, offers: DataFrame) -> DataFrame:
     them (and against their dates, when the store is date-partitioned)
     prunes the stored table before the key join.
     """
-    touched = offers.select("snapshot_timestamp").distinct()
+    touched = bounded(offers.select("snapshot_timestamp").distinct())
     if "snapshot_date" in existing.columns:
         dates = touched.select(F.to_date("snapshot_timestamp").alias("snapshot_date")).distinct()
         existing = existing.join(bounded(dates), "snapshot_date", "left_semi")
-    return existing.join(bounded(touched), "snapshot_timestamp", "left_semi")
+    return existing.join(touched, "snapshot_timestamp", "left_semi")
 
 
 def new_rows(offers: DataFrame, existing: DataFrame) -> DataFrame:
@@ -70,7 +78,12 @@ def new_rows(offers: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def ingest_summary(payloads: DataFrame, basket: DataFrame, poll_table: DataFrame | None = None) -> DataFrame:
+def ingest_summary(
+    payloads: DataFrame,
+    basket: DataFrame,
+    poll_table: DataFrame | None = None,
+    accepted_rows: DataFrame | None = None,
+) -> DataFrame:
     """Per accepted poll: basket listings and items before deduplication.
 
     n_rows counts basket elements over the poll's distinct documents,
@@ -80,9 +93,10 @@ def ingest_summary(payloads: DataFrame, basket: DataFrame, poll_table: DataFrame
     if poll_table is None:
         poll_table = pl.polls(payloads, basket)
     accepted = poll_table.where("accepted").select(pl.POLL, "snapshot_timestamp")
+    if accepted_rows is None:
+        accepted_rows = pl.accepted_listings(payloads, basket, poll_table)
     counts = (
-        pl.accepted_listings(payloads, basket, poll_table)
-        .where("in_basket")
+        accepted_rows.where("in_basket")
         .groupBy(pl.POLL)
         .agg(
             F.count_distinct("payload_id", "pos").alias("n_rows"),

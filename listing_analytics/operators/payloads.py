@@ -217,8 +217,13 @@ def replayed_snapshots(payloads: DataFrame) -> DataFrame:
 
     Uses headers only; polls with a malformed header are ignored.
     """
+    return replays_of_documents(documents(payloads))
+
+
+def replays_of_documents(docs: DataFrame) -> DataFrame:
+    """``replayed_snapshots`` over the output of ``documents``."""
     per_poll = (
-        documents(payloads)
+        docs
         .groupBy(POLL)
         .agg(
             F.min("snapshot_timestamp").alias("snapshot_timestamp"),

@@ -1,8 +1,9 @@
 """Stored tables: the listing history and the mart, as Parquet folders.
 
-Both are partitioned by UTC snapshot date, and each snapshot sits in its own
-sub-partition, so a filter on time prunes files and a recomputed snapshot
-can be replaced on its own with dynamic partition overwrite.
+Both are partitioned by UTC snapshot date, with rows sorted by snapshot and
+item inside each file, so a filter on time prunes whole days and skips row
+groups within a day. A refreshed day is replaced on its own with dynamic
+partition overwrite; other days are never rewritten.
 """
 
 from __future__ import annotations
@@ -14,58 +15,18 @@ from pyspark.sql import types as T
 from listing_analytics.schemas import LISTING, LISTING_COLUMNS, MART_COLUMNS
 
 DATE_COL = "snapshot_date"
-SNAP_COL = "snapshot_key"
-PARTITIONS = [DATE_COL, SNAP_COL]
-
-
-def with_partitions(df: DataFrame) -> DataFrame:
-    """Add the date and snapshot partition columns of ``snapshot_timestamp``."""
-    ts = F.col("snapshot_timestamp")
-    return df.withColumn(DATE_COL, F.to_date(ts)).withColumn(
-        SNAP_COL, F.concat(F.lit("t"), F.date_format(ts, "HHmmss"))
-    )
-
-
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    # No shuffle before writing: a large snapshot is written by every task
-    # that holds part of it. Sorting within tasks keeps one open file per
-    # task and clusters items for row-group skipping.
-    (
-        with_partitions(df)
-        .sortWithinPartitions(*PARTITIONS, "item_id")
-        .write.mode(mode)
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-
+PARTITIONS = [DATE_COL]
 
 # Lineage kept beside the listing columns: the document and poll that
 # supplied an ingested row (NULL for rows of a seeded history).
 LINEAGE = [("payload_id", "bigint"), ("fetched_at", "timestamp")]
 
-
-def create_listing_store(history: DataFrame, path: str) -> None:
-    """Write an existing listing history as a new store at ``path``."""
-    lineage = [F.lit(None).cast(t).alias(c) for c, t in LINEAGE]
-    _write(history.select(*LISTING_COLUMNS, *lineage), path, "errorifexists")
-
-
-def append_listings(rows: DataFrame, path: str) -> None:
-    """Append rows to the listing store; new files only, old rows untouched."""
-    _write(rows.select(*LISTING_COLUMNS, *[c for c, _ in LINEAGE]), path, "append")
-
-
-def partition_path(path: str, snapshot_date, snapshot_key: str) -> str:
-    """Folder of one snapshot's partition below a stored table."""
-    return f"{path}/{DATE_COL}={snapshot_date}/{SNAP_COL}={snapshot_key}"
-
-
-_PARTITION_FIELDS = [T.StructField(DATE_COL, T.DateType()), T.StructField(SNAP_COL, T.StringType())]
+_DATE_FIELD = T.StructField(DATE_COL, T.DateType())
 
 LISTING_STORE = T.StructType(
     [LISTING[c] for c in LISTING_COLUMNS]
     + [T.StructField("payload_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
-    + _PARTITION_FIELDS
+    + [_DATE_FIELD]
 )
 
 MART_STORE = T.StructType(
@@ -78,28 +39,71 @@ MART_STORE = T.StructType(
         T.StructField("listing_count", T.LongType()),
         T.StructField("price_stddev", T.DoubleType()),
         T.StructField("price_cv", T.DoubleType()),
+        _DATE_FIELD,
     ]
-    + _PARTITION_FIELDS
 )
 
+LISTING_STORE_COLUMNS = [*LISTING_COLUMNS, *[c for c, _ in LINEAGE]]
+
+
+def with_date(df: DataFrame) -> DataFrame:
+    """Add the date partition column of ``snapshot_timestamp``."""
+    return df.withColumn(DATE_COL, F.to_date("snapshot_timestamp"))
 
-def clear_snapshots(spark: SparkSession, path: str, snapshots: DataFrame, schema: T.StructType) -> None:
-    """Replace the partitions of the given snapshots with empty ones.
 
-    A partitioned overwrite leaves alone a snapshot it has no rows for, so a
-    snapshot whose rows all went away is overwritten here with an empty
-    file. ``snapshots`` holds the few snapshot times one batch emptied; their
-    partition keys are gathered on the driver to name the folders.
+def _write(df: DataFrame, path: str, mode: str, spread: bool = False) -> None:
+    # ``spread``: a bulk load is range-partitioned on (snapshot, item) so each
+    # task writes a contiguous run of snapshots and a very large snapshot is
+    # split by item range. Small writes (one batch, a few refreshed days)
+    # are written as they are, one file per task and day.
+    out = with_date(df)
+    if spread:
+        out = out.repartitionByRange("snapshot_timestamp", "item_id")
+    (
+        out.sortWithinPartitions(DATE_COL, "snapshot_timestamp", "item_id")
+        .write.mode(mode)
+        .partitionBy(*PARTITIONS)
+        .parquet(path)
+    )
+
+
+def create_listing_store(history: DataFrame, path: str) -> None:
+    """Write an existing listing history as a new store at ``path``."""
+    lineage = [F.lit(None).cast(t).alias(c) for c, t in LINEAGE]
+    _write(history.select(*LISTING_COLUMNS, *lineage), path, "errorifexists", spread=True)
+
+
+def append_listings(rows: DataFrame, path: str) -> None:
+    """Append rows to the listing store; new files only, old rows untouched."""
+    _write(rows.select(*LISTING_STORE_COLUMNS), path, "append")
+
+
+def overwrite_listing_days(rows: DataFrame, path: str) -> None:
+    """Replace the days present in ``rows`` with exactly ``rows``."""
+    _write(rows.select(*LISTING_STORE_COLUMNS), path, "overwrite")
+
+
+def partition_path(path: str, snapshot_date) -> str:
+    """Folder of one day's partition below a stored table."""
+    return f"{path}/{DATE_COL}={snapshot_date}"
+
+
+def clear_days(spark: SparkSession, path: str, days: DataFrame, schema: T.StructType) -> None:
+    """Replace the given days' partitions with empty ones.
+
+    A partitioned overwrite leaves alone a day it has no rows for, so a day
+    whose rows all went away is overwritten here with an empty file.
+    ``days`` holds the few days one refresh emptied; their values are
+    gathered on the driver to name the folders.
     """
     data_fields = [f for f in schema.fields if f.name not in PARTITIONS]
     empty = spark.createDataFrame([], T.StructType(data_fields))
-    keys = with_partitions(snapshots.select("snapshot_timestamp").distinct()).select(*PARTITIONS)
-    for part in keys.collect():
-        empty.write.mode("overwrite").parquet(partition_path(path, part[DATE_COL], part[SNAP_COL]))
+    for row in days.select(DATE_COL).distinct().collect():
+        empty.write.mode("overwrite").parquet(partition_path(path, row[DATE_COL]))
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType = LISTING_STORE) -> DataFrame:
-    """All rows of a stored table, partition columns included.
+    """All rows of a stored table, partition column included.
 
     The declared schema is used, so an empty store reads as no rows.
     """
@@ -112,17 +116,19 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_mart(mart: DataFrame, path: str) -> None:
-    """Write the whole mart as a table."""
+    """Write the whole mart as a table (a new folder, or every day replaced)."""
     _write(mart.select(*MART_COLUMNS), path, "overwrite")
 
 
-def overwrite_mart_snapshots(mart: DataFrame, path: str) -> None:
-    """Replace only the snapshots present in ``mart``; others stay as they are.
-
-    Requires dynamic partition overwrite, which ``session.configure`` sets.
-    """
+def overwrite_mart_days(mart: DataFrame, path: str) -> None:
+    """Replace the days present in ``mart`` with exactly its rows; other days
+    stay as they are (dynamic partition overwrite)."""
     _write(mart.select(*MART_COLUMNS), path, "overwrite")
 
 
+def read_mart_store(spark: SparkSession, path: str) -> DataFrame:
+    return read_store(spark, path, MART_STORE)
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    return read_store(spark, path, MART_STORE).select(*MART_COLUMNS)
+    return read_mart_store(spark, path).select(*MART_COLUMNS)
