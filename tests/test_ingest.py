@@ -133,3 +133,14 @@ def test_rerun_adds_nothing(spark, n_batches):
     for _ in range(n_batches):
         ingest_polls(spark, pr.payloads(spark, docs), pr.basket(spark), path, tempfile.mkdtemp())
     assert store.read_listings(spark, path).count() == 6
+
+
+def test_seed_csv_keeps_names_as_written(spark):
+    from listing_analytics.sources.seeds import read_item_lookup_csv
+
+    folder = tempfile.mkdtemp(prefix="seed-")
+    path = os.path.join(folder, "item_lookup.csv")
+    with open(path, "w") as f:
+        f.write("item_id,item_name\n1,Deepreed\n1,DEEPREED \n2,Æthersalt\n")
+    rows = sorted(tuple(r) for r in read_item_lookup_csv(spark, path).collect())
+    assert rows == [(1, "DEEPREED "), (1, "Deepreed"), (2, "Æthersalt")]
