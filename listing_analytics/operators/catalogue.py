@@ -46,9 +46,12 @@ def search_hits(
     id), exact (names equal ignoring case, without trimming)."""
     names = wanted.select("name").where(F.col("name").isNotNull()).distinct()
     names = names.withColumn("wanted_words", text.words("name")).where(F.size("wanted_words") > 0)
-    probe = names.withColumn("word", F.col("wanted_words")[0])
+    # The wanted names are the small side: broadcast, so a common word never
+    # gathers its catalogue rows into one task.
+    probe = bounded(names.withColumn("word", F.col("wanted_words")[0]))
     hits = (
-        probe.join(catalogue_words(catalogue, locale), "word", "inner")
+        catalogue_words(catalogue, locale)
+        .join(probe, "word", "inner")
         .where(F.size(F.array_except("wanted_words", "words")) == 0)
         .select("name", "item_id", "item_name")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import weakref
 
 from pyspark import StorageLevel
@@ -14,6 +15,11 @@ from listing_analytics import config
 # to several operators is counted once.
 _CHECKED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
 
+# Sides persisted for a check, oldest first. Only the most recent ones stay
+# cached; an older one is released and, if a plan still needs it, recomputed.
+KEEP_CACHED = 64
+_CACHED: "collections.deque[DataFrame]" = collections.deque()
+
 
 def bounded(small: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
@@ -26,6 +32,9 @@ def bounded(small: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> Dat
     if known is not None:
         return known
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(kept)
+    while len(_CACHED) > KEEP_CACHED:
+        _CACHED.popleft().unpersist(blocking=False)
     n = kept.limit(max_rows + 1).count()
     verdict = F.broadcast(kept) if n <= max_rows else kept
     _CHECKED[small] = verdict
