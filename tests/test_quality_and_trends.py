@@ -124,3 +124,20 @@ def test_fence_plan_does_not_shuffle_listings(spark):
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_approximate_fence_mart_stays_close_to_exact(spark):
+    from listing_analytics.operators import mart
+
+    folder = oracle.data_dir("sf0.01")
+    t = Tables(spark, folder)
+    exact = {(r.item_id, r.snapshot_timestamp, r.item_name): r for r in mart.item_snapshot_mart(t.auction_listings, t.item_lookup).collect()}
+    rough = {(r.item_id, r.snapshot_timestamp, r.item_name): r for r in approx.approx_fence_mart(t.auction_listings, t.item_lookup).collect()}
+    # The sketch returns observed prices instead of interpolating, so in a
+    # small group a bound can move by one price step: a few listings near a
+    # bound may fall on the other side. No group is emptied or invented.
+    assert set(rough) == set(exact)
+    same = sum(1 for k in exact if rough[k].listing_count == exact[k].listing_count)
+    assert same >= 0.8 * len(exact)
+    for k in exact:
+        assert abs(rough[k].listing_count - exact[k].listing_count) <= max(3, 0.2 * exact[k].listing_count)
