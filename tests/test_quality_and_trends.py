@@ -141,3 +141,16 @@ def test_approximate_fence_mart_stays_close_to_exact(spark):
     assert same >= 0.8 * len(exact)
     for k in exact:
         assert abs(rough[k].listing_count - exact[k].listing_count) <= max(3, 0.2 * exact[k].listing_count)
+
+
+def test_cutoff_and_columns_reach_the_scan(spark, capsys):
+    folder = oracle.data_dir("sf0.01")
+    staged = fence.staged_listings(Tables(spark, folder).auction_listings)
+    capsys.readouterr()
+    staged.explain("formatted")
+    plan = capsys.readouterr().out
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("GreaterThanOrEqual(snapshot_timestamp" in line for line in pushed)
+    # The stored row id and load time are never read for staging.
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all("loaded_at" not in line and "<id:" not in line and ",id:" not in line for line in schemas)
