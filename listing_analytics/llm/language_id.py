@@ -50,9 +50,10 @@ def characters(text: str) -> np.ndarray:
 
 def n_grams(points: np.ndarray, order: int) -> np.ndarray:
     """The hash of the ``order`` characters that end at each place, from the first full one on."""
-    total = np.zeros(max(0, len(points) - order + 1), np.uint64)
+    size = max(0, len(points) - order + 1)
+    total = np.zeros(size, np.uint64)
     for i in range(order):
-        total = total * BASE + points[i : len(points) - order + 1 + i] + np.uint64(1)
+        total = total * BASE + points[i : i + size] + np.uint64(1)
     return mix(total)
 
 

@@ -89,9 +89,10 @@ def word_hashes(texts: pa.StringArray, in_word: np.ndarray = NOT_SPACE) -> tuple
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` words, by its first word; runs cross texts."""
-    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    n = max(0, len(words) - size + 1)
+    total = np.zeros(n, np.uint64)
     for i in range(size):
-        total = total * BASE + words[i : len(words) - size + 1 + i]
+        total = total * BASE + words[i : i + n]
     return mix(total)
 
 

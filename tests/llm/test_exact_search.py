@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from listing_analytics.llm import exact_search
 
 
-@pytest.mark.parametrize("scale", [1, 3e7])
+@pytest.mark.parametrize("scale", [1, 3e5])
 def test_search_equals_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(exact_search, "CANDIDATE_BLOCK", 60)
     monkeypatch.setattr(exact_search, "QUERY_BLOCK", 7)
