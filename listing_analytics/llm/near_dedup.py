@@ -10,11 +10,12 @@ directly or over others, are one component, and its smallest doc_id stays.
 2. Documents with equal sets are one node from here on, however many they are.
 3. Four registers are a band. Nodes that agree in one of 32 bands are in a bucket;
    a pair at the threshold misses all buckets once in about 200,000 times.
-4. In each bucket all nodes are compared to one of them, not to each other. First
+4. In each bucket all nodes are compared to the most central one, not to each other. First
    the joint likelihood of both sketches drops what cannot reach the threshold,
    then the full sets decide.
-5. Components are formed, and pairs of one bucket in different components are the
-   only ones left to compare. They are, so no pair of a bucket is lost.
+5. Components are formed. Nodes whose bucket still holds several components are
+   compared across these, if they share one of their rarest shingles, which all
+   linked sets do. So no link within a bucket is lost.
 
 Defined results: a text of one to four words is one run. Null texts and texts
 without a word have an empty set and are linked with nothing. Rows without a
@@ -30,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.storage import read, stored
@@ -142,22 +143,58 @@ def _linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, similarit
         "likely-pairs",
     )
     ends = [likely.select(F.col(f"doc_id_{x}").alias("doc_id"), F.col(f"node_{x}").alias("node")) for x in "ab"]
-    wanted = ends[0].union(ends[1]).distinct()
+    return _verified(likely.select("node_a", "node_b"), _sets_of(docs, ends[0].union(ends[1])), similarity)
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, shingles: the full sets of ``nodes``, each read from the document doc_id."""
     sets = (
-        docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        docs.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("text")
         .mapInArrow(_full_sets, "node binary, shingles array<long>")
-        .join(wanted.select("node").distinct(), "node", "left_semi")
+        .join(nodes.select("node").distinct(), "node", "left_semi")
         .dropDuplicates(["node"])
     )
-    sets = stored(sets, "full-sets")
+    return stored(sets, "full-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The node pairs whose full sets reach ``similarity``."""
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(f"node_{x}"), F.col("shingles").alias(f"shingles_{x}")), f"node_{x}")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        likely.join(sets.select(F.col("node").alias("node_a"), F.col("shingles").alias("shingles_a")), "node_a")
-        .join(sets.select(F.col("node").alias("node_b"), F.col("shingles").alias("shingles_b")), "node_b")
-        .where(100 * common >= similarity * (F.col("n_shingles_a") + F.col("n_shingles_b") - common))
-        .select("node_a", "node_b")
+    enough = 100 * common >= similarity * (F.size("shingles_a") + F.size("shingles_b") - common)
+    return pairs.where(enough).select("node_a", "node_b")
+
+
+def _rare_sharers(sets: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes in different components that may still be linked.
+
+    A set can lack at most a quarter of its shingles in a linked one. So of the
+    rarest quarter of its shingles, and one more, each of the two has one in
+    common with the other. Common passages are not rare, so documents that share
+    no more than those do not meet.
+    """
+    shingles = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    mine = Window.partitionBy("node")
+    alone = F.col("n") - F.count("*").over(mine)
+    place = alone + F.row_number().over(mine.orderBy("nodes", "shingle"))
+    most = F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1
+    rare = (
+        shingles.join(shared, "shingle")
+        .withColumns({"place": place, "most": most})
+        .where("place <= most")
+        .join(components, "node")
+        .select("shingle", "node", "n", "component", "place")
     )
+    columns = ("node", "n", "component", "place")
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+    # The rarest shingle they share comes early enough in both to leave room for all they must share.
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * similarity / (100 + similarity))
+    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    return left.join(right, "shingle").where(apart & (room >= needed)).select("node_a", "node_b").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -184,6 +221,20 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
+def _buckets(banded: DataFrame) -> DataFrame:
+    """band, key, node, centre: the buckets with two nodes or more, each with its most central node.
+
+    Edited copies of one text resemble the text more than each other. The text
+    has the registers that most copies have, so it is in the largest buckets.
+    """
+    sizes = banded.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    sized = stored(banded.join(sizes, ["band", "key"]), "sized-buckets")
+    central = sized.groupBy("node").agg(F.sum("size").alias("central"))
+    ranked = sized.join(central, "node")
+    centres = ranked.groupBy("band", "key").agg(F.max(F.struct("central", "node")).alias("best"))
+    return sized.join(centres, ["band", "key"]).select("band", "key", "node", F.col("best.node").alias("centre"))
+
+
 def _text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
@@ -201,13 +252,10 @@ def find_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     nodes = stored(nodes, "nodes")
     width = 2 * BAND_REGISTERS
     bands = F.array(*(F.substring("sketch", 1 + width * i, width) for i in range(REGISTERS // BAND_REGISTERS)))
-    banded = nodes.select("node", F.posexplode(bands).alias("band", "key"))
-    centres = banded.groupBy("band", "key").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    buckets = stored(
-        banded.join(centres.where("centre < last").drop("last"), ["band", "key"]).select("band", "key", "node", "centre"),
-        "buckets",
+    buckets = stored(_buckets(nodes.select("node", F.posexplode(bands).alias("band", "key"))), "buckets")
+    to_centre = (
+        buckets.where("node <> centre").select(F.least("centre", "node").alias("node_a"), F.greatest("centre", "node").alias("node_b")).distinct()
     )
-    to_centre = buckets.where("node > centre").select(F.col("centre").alias("node_a"), F.col("node").alias("node_b")).distinct()
     links = stored(_linked_pairs(to_centre, nodes, docs, similarity), "linked-pairs")
     groups = connected(links)
 
@@ -219,17 +267,10 @@ def find_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
         .where("one < other and n > 2")
         .select("band", "key")
     )
-    rest = placed.join(open_buckets, ["band", "key"], "left_semi").select("band", "key", "node", "component", "centre")
-    right = rest.select("band", "key", F.col("node").alias("node_b"), F.col("component").alias("component_b"))
-    rest_pairs = (
-        rest.where("node > centre")
-        .withColumnRenamed("node", "node_a")
-        .join(right, ["band", "key"])
-        .where("node_a < node_b and component <> component_b")
-        .select("node_a", "node_b")
-        .distinct()
-    )
-    late = stored(_linked_pairs(rest_pairs, nodes, docs, similarity), "late-pairs")
+    unsettled = placed.join(open_buckets, ["band", "key"], "left_semi").select("node", "component").distinct()
+    unsettled = stored(unsettled.join(nodes.select("node", "doc_id"), "node"), "unsettled-nodes")
+    sets = _sets_of(docs, unsettled)
+    late = stored(_verified(_rare_sharers(sets, unsettled, similarity), sets, similarity), "late-pairs")
     if not late.isEmpty():
         groups = connected(links.union(late))
 
