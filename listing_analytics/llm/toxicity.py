@@ -40,6 +40,7 @@ STANDARD_ERRORS = 2.5
 #: A training text is a copy when this share of its word runs was in earlier ones.
 COPY_WORDS = 4
 COPY_SHARE = 0.3
+SEEN_FLAGS = 1 << 26
 #: Evidence is graded: grade g has log-odds of at least LEAST_ODDS + g - 1.
 GRADES = 5
 #: Longest run without evidence that is told from a longer one.
@@ -67,12 +68,13 @@ def word_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def without_copies(texts: list[str]) -> list[str]:
     """Texts that are mostly new: copies would make evidence of any word they share."""
-    seen, kept = set(), []
+    # One flag per hash value's lowest bits: little memory, and few flags shared by chance.
+    seen, kept = np.zeros(SEEN_FLAGS, bool), []
     for text in texts:
-        shingles = set(gram_hashes(word_hashes(pa.array([text]))[0], COPY_WORDS).tolist())
-        if not shingles or len(shingles & seen) < COPY_SHARE * len(shingles):
+        runs = gram_hashes(word_hashes(pa.array([text]))[0], COPY_WORDS) % np.uint64(SEEN_FLAGS)
+        if not len(runs) or seen[runs].mean() < COPY_SHARE:
             kept.append(text)
-        seen |= shingles
+        seen[runs] = True
     return kept
 
 
