@@ -44,8 +44,3 @@ CANDIDATE_COUNT = 5
 
 # Catalogue locale used for names.
 NAME_LOCALE = "en_US"
-
-# Rows of a small dimension (basket, lookup, tier pairs, per-poll or
-# per-group summaries) above which it is joined with a shuffle instead of
-# being broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from listing_analytics import config
 
 # An HTTP date as sent in a Last-Modified header: "Tue, 14 Jul 2026 00:03:11 GMT".
-# The weekday is checked for shape only; the date and time are parsed.
-HTTP_DATE_PATTERN = r"(?i)^[a-z]{3}, (\d{1,2} [a-z]{3} \d{4} \d{2}:\d{2}:\d{2}) (GMT|UTC)$"
+# The weekday must be one of the seven; the date and time are parsed.
+HTTP_DATE_PATTERN = r"(?i)^(?:mon|tue|wed|thu|fri|sat|sun), (\d{1,2} [a-z]{3} \d{4} \d{2}:\d{2}:\d{2}) (GMT|UTC)$"
 
 HEADER_OK = "ok"
 HEADER_ABSENT = "absent"

@@ -16,7 +16,6 @@ from pyspark.sql import Window
 
 from listing_analytics import config
 from listing_analytics.functions import text
-from listing_analytics.operators.joins import bounded
 
 MATCH = "MATCH"
 UNSURE = "UNSURE"
@@ -48,7 +47,7 @@ def search_hits(
     names = names.withColumn("wanted_words", text.words("name")).where(F.size("wanted_words") > 0)
     # The wanted names are the small side: broadcast, so a common word never
     # gathers its catalogue rows into one task.
-    probe = bounded(names.withColumn("word", F.col("wanted_words")[0]))
+    probe = names.withColumn("word", F.col("wanted_words")[0])
     hits = (
         catalogue_words(catalogue, locale)
         .join(probe, "word", "inner")
@@ -127,14 +126,14 @@ def pair_id_union(pairs: DataFrame) -> DataFrame:
 
 def item_detail_lookup(ids: DataFrame, catalogue: DataFrame, locale: str = config.NAME_LOCALE) -> DataFrame:
     """Name, quality and level per id; an unknown id gives found = false."""
-    details = catalogue.join(bounded(ids), "item_id", "left_semi").select(
+    details = catalogue.join(ids, "item_id", "left_semi").select(
         "item_id",
         F.lit(True).alias("found"),
         text.locale_name("name", locale).alias("name"),
         "quality",
         "level",
     )
-    return ids.join(bounded(details), "item_id", "left").select(
+    return ids.join(details, "item_id", "left").select(
         "item_id",
         F.coalesce("found", F.lit(False)).alias("found"),
         "name",
@@ -154,7 +153,7 @@ def candidate_confirm(
     ``listed_item_ids`` holds item ids seen in landed documents (any poll).
     n_snapshots counts the id's distinct stored snapshots.
     """
-    small = bounded(ids)
+    small = ids
     found = catalogue.join(small, "item_id", "left_semi").select("item_id", F.lit(True).alias("found"))
     stored = (
         listings.join(small, "item_id", "left_semi")
@@ -163,9 +162,9 @@ def candidate_confirm(
     )
     landed = listed_item_ids.join(small, "item_id", "left_semi").distinct().withColumn("in_payload", F.lit(True))
     out = (
-        ids.join(bounded(found), "item_id", "left")
-        .join(bounded(stored), "item_id", "left")
-        .join(bounded(landed), "item_id", "left")
+        ids.join(found, "item_id", "left")
+        .join(stored, "item_id", "left")
+        .join(landed, "item_id", "left")
     )
     return out.select(
         "item_id",

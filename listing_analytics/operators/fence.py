@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from listing_analytics import config
 from listing_analytics.functions.money import copper_to_gold
 from listing_analytics.functions.timefmt import hour_of
-from listing_analytics.operators.joins import bounded
 
 GROUP = ["item_id", "snapshot_timestamp"]
 
@@ -112,7 +111,7 @@ def with_bounds(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
     ``fence_side`` is 'low' below the lower bound, 'high' above the upper
     bound and NULL for a surviving listing; both bounds are inclusive.
     """
-    b = bounded(bounds.select(*GROUP, "lower_bound", "upper_bound"))
+    b = bounds.select(*GROUP, "lower_bound", "upper_bound")
     price = F.col("unit_price").cast(PRICE_TYPE)
     side = (
         F.when(F.col("lower_bound").isNotNull() & (price < F.col("lower_bound")), F.lit("low"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import payloads as pl
-from listing_analytics.operators.joins import bounded
 from listing_analytics.schemas import LISTING_COLUMNS
 
 KEY = ["snapshot_timestamp", "auction_id"]
@@ -62,10 +61,10 @@ def stored_keys_of(existing: DataFrame, offers: DataFrame) -> DataFrame:
     them (and against their dates, when the store is date-partitioned)
     prunes the stored table before the key join.
     """
-    touched = bounded(offers.select("snapshot_timestamp").distinct())
+    touched = offers.select("snapshot_timestamp").distinct()
     if "snapshot_date" in existing.columns:
         dates = touched.select(F.to_date("snapshot_timestamp").alias("snapshot_date")).distinct()
-        existing = existing.join(bounded(dates), "snapshot_date", "left_semi")
+        existing = existing.join(dates, "snapshot_date", "left_semi")
     return existing.join(touched, "snapshot_timestamp", "left_semi")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from listing_analytics import config
 from listing_analytics.functions.money import round4, safe_ratio
 from listing_analytics.operators import fence as fence_ops
-from listing_analytics.operators.joins import bounded
 from listing_analytics.schemas import MART_COLUMNS
 
 GROUP = ["item_id", "snapshot_timestamp"]
@@ -46,7 +45,7 @@ def snapshot_aggregates(staged: DataFrame) -> DataFrame:
 def name_items(aggregates: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join item names. Unknown items keep a NULL name; an id listed k
     times in the lookup gives k rows, one per name."""
-    names = bounded(lookup.select("item_id", "item_name"))
+    names = lookup.select("item_id", "item_name")
     return aggregates.join(names, "item_id", "left").select(*MART_COLUMNS)
 
 

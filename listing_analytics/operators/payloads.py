@@ -10,13 +10,11 @@ before any array is touched, and listing counts use distinct
 
 from __future__ import annotations
 
-import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import timefmt
-from listing_analytics.operators.joins import bounded
 
 POLL = "fetched_at"
 
@@ -129,15 +127,10 @@ def payload_flatten(payloads: DataFrame) -> DataFrame:
     )
 
 
-_FLAGGED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
-
-
 def basket_flags(basket: DataFrame) -> DataFrame:
-    """Distinct tracked ids with ``in_basket`` = true, size-checked once."""
-    if basket not in _FLAGGED:
-        ids = basket.select("item_id").where(F.col("item_id").isNotNull()).distinct()
-        _FLAGGED[basket] = bounded(ids.withColumn("in_basket", F.lit(True)))
-    return _FLAGGED[basket]
+    """Distinct tracked ids with ``in_basket`` = true."""
+    ids = basket.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    return ids.withColumn("in_basket", F.lit(True))
 
 
 def with_basket_flag(listings: DataFrame, basket: DataFrame) -> DataFrame:
@@ -209,7 +202,7 @@ def accepted_listings(payloads: DataFrame, basket: DataFrame, poll_table: DataFr
         poll_table = polls(payloads, basket)
     ok = poll_table.where("accepted").select(POLL, "snapshot_timestamp")
     rows = with_basket_flag(exploded(payloads), basket)
-    return rows.join(bounded(ok), POLL, "inner")
+    return rows.join(ok, POLL, "inner")
 
 
 def replayed_snapshots(payloads: DataFrame) -> DataFrame:

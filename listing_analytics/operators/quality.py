@@ -3,13 +3,14 @@ or asserted on; none collects listing data to the driver."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics import config
 from listing_analytics.functions import text
 from listing_analytics.functions.timefmt import hour_of, whole_seconds_between
-from listing_analytics.operators.joins import bounded
 
 INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
@@ -64,7 +65,7 @@ def raw_constraint_check(listings: DataFrame) -> DataFrame:
 
 def source_freshness(
     listings: DataFrame,
-    as_of: Column | None = None,
+    as_of: Column | datetime | None = None,
     warn_after: int = config.FRESHNESS_WARN_SECONDS,
     error_after: int = config.FRESHNESS_ERROR_SECONDS,
 ) -> DataFrame:
@@ -73,7 +74,7 @@ def source_freshness(
     'pass' up to ``warn_after`` seconds, 'warn' up to ``error_after``,
     'error' beyond, and 'error' for an empty table.
     """
-    as_of = F.current_timestamp() if as_of is None else as_of
+    as_of = F.current_timestamp() if as_of is None else as_of if isinstance(as_of, Column) else F.lit(as_of)
     newest = listings.agg(F.max("snapshot_timestamp").alias("max_snapshot"))
     age = whole_seconds_between(as_of, F.col("max_snapshot"))
     status = (
@@ -112,16 +113,9 @@ def snapshot_gaps(listings: DataFrame) -> DataFrame:
     )
 
 
-def basket_ids(basket: DataFrame, max_items: int = config.BROADCAST_ROW_LIMIT) -> Column:
-    """The tracked ids as one array value (a scalar subquery).
-
-    The basket is a small dimension; its size is checked before it is
-    turned into a value shipped with every task.
-    """
+def basket_ids(basket: DataFrame) -> Column:
+    """The tracked ids as one array value (a scalar subquery)."""
     ids = basket.where(F.col("item_id").isNotNull()).select("item_id").distinct()
-    n = ids.limit(max_items + 1).count()
-    if n > max_items:
-        raise ValueError(f"basket has more than {max_items} items")
     return ids.select(F.sort_array(F.collect_set("item_id"))).scalar()
 
 
@@ -132,7 +126,7 @@ def basket_coverage(listings: DataFrame, basket: DataFrame, cutoff=config.ANALYS
     gathered and subtracted from the basket; the rest are exploded.
     """
     analysed = listings.where(F.col("snapshot_timestamp") >= F.lit(cutoff))
-    tracked = analysed.join(bounded(basket.select("item_id").distinct()), "item_id", "left_semi")
+    tracked = analysed.join(basket.select("item_id").distinct(), "item_id", "left_semi")
     present = analysed.select("snapshot_timestamp").distinct().join(
         tracked.groupBy("snapshot_timestamp").agg(F.collect_set("item_id").alias("present")),
         "snapshot_timestamp",
@@ -165,7 +159,7 @@ def catalogue_names(catalogue: DataFrame, ids: DataFrame, locale: str = config.N
     The ids are a small side; the catalogue is filtered by a broadcast semi
     join before anything else touches it.
     """
-    return catalogue.join(bounded(ids.select("item_id").distinct()), "item_id", "left_semi").select(
+    return catalogue.join(ids.select("item_id").distinct(), "item_id", "left_semi").select(
         "item_id", text.locale_name("name", locale).alias("catalogue_name")
     )
 
@@ -178,7 +172,7 @@ def lookup_name_check(lookup: DataFrame, catalogue: DataFrame, basket: DataFrame
     'case_or_space' (equal after lower-casing and trimming) or 'different'.
     """
     ids = lookup.select("item_id").unionByName(basket.select("item_id"))
-    names = bounded(catalogue_names(catalogue, ids))
+    names = catalogue_names(catalogue, ids)
     counts = lookup.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
     rows = lookup.select("item_id", "item_name").join(counts, "item_id", "left")
     missing = (

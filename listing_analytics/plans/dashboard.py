@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_analytics import config
 from listing_analytics import session as sess
 from listing_analytics.operators import approx
 from listing_analytics.operators import trends
@@ -15,8 +16,10 @@ def hour_over_hour(spark: SparkSession, folder: str) -> DataFrame:
     return trends.hour_over_hour(compute_mart(spark, folder))
 
 
-def supply_shock(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.supply_shock(compute_mart(spark, folder))
+def supply_shock(
+    spark: SparkSession, folder: str, rise: float = config.SHOCK_RISE, drop: float = config.SHOCK_DROP
+) -> DataFrame:
+    return trends.supply_shock(compute_mart(spark, folder), rise, drop)
 
 
 def market_kpis(spark: SparkSession, folder: str) -> DataFrame:

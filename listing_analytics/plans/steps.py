@@ -16,7 +16,6 @@ from listing_analytics.operators import catalogue as cat
 from listing_analytics.operators import fence as fence_ops
 from listing_analytics.operators import ingest as ingest_ops
 from listing_analytics.operators import payloads as pl
-from listing_analytics.operators.joins import bounded
 from listing_analytics.plans.staging import compute_mart
 from listing_analytics.schemas import LISTING_COLUMNS
 from listing_analytics.sources.tables import Tables
@@ -32,7 +31,7 @@ def basket_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Listings of every landed document whose item is tracked."""
     sess.configure(spark)
     t = Tables(spark, folder)
-    basket = bounded(t.basket_items.select("item_id").distinct())
+    basket = t.basket_items.select("item_id").distinct()
     return pl.payload_flatten(t.poll_payloads).join(basket, "item_id", "left_semi").select(
         "payload_id", "pos", "fetched_at", "snapshot_timestamp", "auction_id", "item_id",
         "quantity", "unit_price", "time_left",
