@@ -10,6 +10,8 @@ Only stored keys of the touched snapshots are read for the anti join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +41,13 @@ def basket_offers(
     )
 
 
-def first_offers(offers: DataFrame) -> DataFrame:
-    """The first offer of each key: earliest landed_at, payload_id, pos."""
-    first = F.min(
-        F.struct("landed_at", "payload_id", "pos", "item_id", "quantity", "unit_price", "fetched_at")
-    ).alias("o")
-    return offers.groupBy(*KEY).agg(first).select(
-        *KEY,
-        F.col("o.item_id").alias("item_id"),
-        F.col("o.quantity").alias("quantity"),
-        F.col("o.unit_price").alias("unit_price"),
-        F.col("o.payload_id").alias("payload_id"),
-        F.col("o.fetched_at").alias("fetched_at"),
-    )
+def first_offers(
+    offers: DataFrame, columns: tuple[str, ...] = ("item_id", "quantity", "unit_price", "payload_id", "fetched_at")
+) -> DataFrame:
+    """The first offer of each key, with ``columns``: earliest landed_at, payload_id, pos."""
+    order = ["landed_at", "payload_id", "pos"]
+    first = F.min(F.struct(*order, *(c for c in columns if c not in order))).alias("o")
+    return offers.groupBy(*KEY).agg(first).select(*KEY, *(F.col(f"o.{c}").alias(c) for c in columns))
 
 
 def stored_keys_of(existing: DataFrame, offers: DataFrame) -> DataFrame:
@@ -68,9 +64,9 @@ def stored_keys_of(existing: DataFrame, offers: DataFrame) -> DataFrame:
     return existing.join(touched, "snapshot_timestamp", "left_semi")
 
 
-def new_rows(offers: DataFrame, existing: DataFrame) -> DataFrame:
-    """First offers whose key is not stored yet, stamped with the load time."""
-    stored = stored_keys_of(existing, offers).select(*KEY)
+def new_rows(offers: DataFrame, *existing: DataFrame) -> DataFrame:
+    """First offers whose key is in none of the ``existing`` tables, stamped with the load time."""
+    stored = reduce(DataFrame.union, (stored_keys_of(table, offers).select(*KEY) for table in existing))
     fresh = first_offers(offers).join(stored, KEY, "left_anti")
     return fresh.withColumn("loaded_at", F.current_timestamp()).select(
         *LISTING_COLUMNS, "payload_id", "fetched_at"
@@ -120,26 +116,17 @@ def conflicting_listings(payloads: DataFrame, basket: DataFrame, existing: DataF
     n_versions counts distinct (item_id, quantity, unit_price) among the
     offers and the stored row, NULLs equal; in_table says the key is stored.
     """
-    offers = basket_offers(payloads, basket)
-    per_key = offers.groupBy(*KEY).agg(F.count_distinct("payload_id", "pos").alias("n_offers"))
-    stored = stored_keys_of(existing, offers).select(*KEY, "item_id", "quantity", "unit_price")
-    stored = stored.join(per_key.select(*KEY), KEY, "left_semi")
-    version = F.struct("item_id", "quantity", "unit_price")
-    versions = (
-        offers.select(*KEY, version.alias("v"))
-        .unionByName(stored.select(*KEY, version.alias("v")))
-        .groupBy(*KEY)
-        .agg(F.count_distinct("v").alias("n_versions"))
-    )
-    in_table = stored.select(*KEY).distinct().withColumn("in_table", F.lit(True))
-    out = (
-        per_key.join(versions, KEY, "inner")
-        .join(in_table, KEY, "left")
-        .withColumn("in_table", F.coalesce("in_table", F.lit(False)))
+    poll_table = pl.polls(payloads, basket)
+    offers = basket_offers(payloads, basket, poll_table)
+    version = F.struct("item_id", "quantity", "unit_price").alias("version")
+    offered = offers.select(*KEY, version, "payload_id", "pos")
+    # Stored rows have no position in a document, so they add a version but no offer.
+    stored = stored_keys_of(existing, poll_table.where("accepted")).select(
+        *KEY, version, F.lit(None).cast("long").alias("payload_id"), F.lit(None).cast("int").alias("pos")
     )
-    return out.where((F.col("n_offers") >= 2) | F.col("in_table")).select(
-        *KEY,
-        F.col("n_offers").cast("long").alias("n_offers"),
-        F.col("n_versions").cast("long").alias("n_versions"),
-        "in_table",
+    per_key = offered.union(stored).groupBy(*KEY).agg(
+        F.count_distinct("payload_id", "pos").alias("n_offers"),
+        F.count_distinct("version").alias("n_versions"),
+        F.max(F.col("pos").isNull()).alias("in_table"),
     )
+    return per_key.where("n_offers >= 2 or (n_offers = 1 and in_table)")

@@ -60,8 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if app in _ROOTS:
         return _ROOTS[app]
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = root or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="listing-analytics-")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="listing-analytics-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     _ROOTS[app] = root

@@ -51,7 +51,7 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date("snapshot_timestamp"))
 
 
-def _write(df: DataFrame, path: str, mode: str, spread: bool = False) -> None:
+def _write(df: DataFrame, path: str, mode: str, spread: bool = False, replaced: str = "dynamic") -> None:
     # ``spread``: a bulk load is range-partitioned on (snapshot, item) so each
     # task writes a contiguous run of snapshots and a very large snapshot is
     # split by item range. Small writes (one batch, a few refreshed days)
@@ -62,6 +62,7 @@ def _write(df: DataFrame, path: str, mode: str, spread: bool = False) -> None:
     (
         out.sortWithinPartitions(DATE_COL, "snapshot_timestamp", "item_id")
         .write.mode(mode)
+        .option("partitionOverwriteMode", replaced)
         .partitionBy(*PARTITIONS)
         .parquet(path)
     )
@@ -78,6 +79,13 @@ def append_listings(rows: DataFrame, path: str) -> None:
     _write(rows.select(*LISTING_STORE_COLUMNS), path, "append")
 
 
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Append those of ``rows`` that the table at ``path`` does not hold yet."""
+    rows.limit(0).write.mode("ignore").parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.subtract(stored).write.mode("append").parquet(path)
+
+
 def overwrite_listing_days(rows: DataFrame, path: str) -> None:
     """Replace the days present in ``rows`` with exactly ``rows``."""
     _write(rows.select(*LISTING_STORE_COLUMNS), path, "overwrite")
@@ -117,7 +125,7 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 def write_mart(mart: DataFrame, path: str) -> None:
     """Write the whole mart as a table (a new folder, or every day replaced)."""
-    _write(mart.select(*MART_COLUMNS), path, "overwrite")
+    _write(mart.select(*MART_COLUMNS), path, "overwrite", replaced="static")
 
 
 def overwrite_mart_days(mart: DataFrame, path: str) -> None:

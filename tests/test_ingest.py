@@ -135,6 +135,28 @@ def test_rerun_adds_nothing(spark, n_batches):
     assert store.read_listings(spark, path).count() == 6
 
 
+def test_rerun_repeats_no_report(spark):
+    docs = [
+        pr.document(1, pr.t(1, 10), pr.t(1, 11), "yesterday", [pr.auction(1, 1)]),
+        pr.document(2, pr.t(2, 10), pr.t(2, 11), None, [pr.auction(2, 1)]),
+    ]
+    path, reports = fresh_store(spark), tempfile.mkdtemp(prefix="reports-")
+    for _ in range(2):
+        ingest_polls(spark, pr.payloads(spark, docs), pr.basket(spark), path, reports)
+    for name in ("rejected_polls", "ingest_summary"):
+        assert spark.read.parquet(os.path.join(reports, name)).count() == 1
+
+
+def test_rewritten_mart_keeps_no_old_day(spark):
+    from listing_analytics.operators import mart
+
+    path = os.path.join(tempfile.mkdtemp(prefix="mart-"), "mart")
+    for day in (15, 16):
+        rows = pr.history(spark, [(pr.t(1, day=day), 1, 1, 1, 100)])
+        store.write_mart(mart.item_snapshot_mart(rows, pr.lookup(spark)), path)
+    assert [r.snapshot_timestamp.day for r in store.read_mart(spark, path).collect()] == [16]
+
+
 def test_seed_csv_keeps_names_as_written(spark):
     from listing_analytics.sources.seeds import read_item_lookup_csv
 
