@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import Window, WindowSpec
 
 from listing_analytics import config
 from listing_analytics.functions import money
@@ -104,16 +104,16 @@ def volatility_trend(mart: DataFrame, zone: str = config.LOCAL_FIXED_OFFSET) ->
     )
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation aggregate over rows where both are present.
+def pearson(x: Column, y: Column, window: WindowSpec) -> Column:
+    """Pearson correlation over the rows of ``window`` where both are present.
 
     NULL with fewer than two such rows or when either side is constant
     (instead of a division by zero).
     """
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    den = F.stddev_samp(xs) * F.stddev_samp(ys)
-    return F.when(den > 0, F.covar_samp(xs, ys) / den)
+    den = F.stddev_samp(xs).over(window) * F.stddev_samp(ys).over(window)
+    return F.when(den > 0, F.covar_samp(xs, ys).over(window) / den)
 
 
 def price_vs_volume(mart: DataFrame) -> DataFrame:
@@ -121,10 +121,8 @@ def price_vs_volume(mart: DataFrame) -> DataFrame:
     rows = mart_rows(mart).select(
         *SERIES, F.col("min_price_gold").cast("double").alias("min_price_gold"), "total_quantity"
     )
-    corr = rows.groupBy("item_id").agg(
-        pearson(F.col("min_price_gold"), F.col("total_quantity").cast("double")).alias("item_corr")
-    )
-    return rows.join(corr, "item_id", "left").select(*SERIES, "min_price_gold", "total_quantity", "item_corr")
+    corr = pearson(F.col("min_price_gold"), F.col("total_quantity").cast("double"), _item_window())
+    return rows.withColumn("item_corr", corr)
 
 
 def local_time_dst_trend(mart: DataFrame, zone: str = config.LOCAL_ZONE) -> DataFrame:
@@ -152,6 +150,25 @@ def item_daily_summary(mart: DataFrame, zone: str = config.LOCAL_FIXED_OFFSET) -
     )
 
 
+def item_volatility_rank(mart: DataFrame, zone: str = config.LOCAL_FIXED_OFFSET) -> DataFrame:
+    """Items by their mean volatility on each local day, 1 for the most volatile.
+
+    Means are exact decimals, so equal ones share a rank whatever the order
+    of their terms. An item without a volatility that day has no rank.
+    """
+    rows = mart_rows(mart).withColumn("local_day", F.to_date(local_wall_clock("snapshot_timestamp", zone)))
+    total = F.sum(F.col("price_cv").cast("decimal(20,4)")).cast("decimal(20,4)")
+    n = F.nullif(F.count("price_cv"), F.lit(0)).cast("decimal(10,0)")
+    means = rows.groupBy("local_day", "item_id").agg((total / n).alias("mean"))
+    place = F.rank().over(Window.partitionBy("local_day").orderBy(F.desc_nulls_last("mean")))
+    return means.select(
+        "local_day",
+        "item_id",
+        F.col("mean").cast("double").alias("mean_cv"),
+        F.when(F.col("mean").isNotNull(), place).alias("volatility_rank"),
+    )
+
+
 def listing_lifetimes(listings: DataFrame) -> DataFrame:
     """How long each stored listing stayed listed, and how much of it sold.
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_analytics import config
 from listing_analytics import session as sess
 from listing_analytics.operators import approx
+from listing_analytics.operators import fence as fence_ops
+from listing_analytics.operators import supply
 from listing_analytics.operators import trends
 from listing_analytics.plans.staging import compute_mart
 from listing_analytics.sources.tables import Tables
@@ -74,3 +76,20 @@ def approx_fence_mart(spark: SparkSession, folder: str) -> DataFrame:
     sess.configure(spark)
     t = Tables(spark, folder)
     return approx.approx_fence_mart(t.auction_listings, t.item_lookup)
+
+
+def item_volatility_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Items ranked by mean volatility per local day."""
+    return trends.item_volatility_rank(compute_mart(spark, folder))
+
+
+def price_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """Units on offer up to every price, and what buying them all would cost."""
+    sess.configure(spark)
+    return supply.price_ladder(fence_ops.staged_listings(Tables(spark, folder).auction_listings))
+
+
+def supply_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """New, vanished and changed supply between consecutive snapshots."""
+    sess.configure(spark)
+    return supply.supply_flow(Tables(spark, folder).auction_listings)

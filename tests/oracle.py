@@ -33,6 +33,11 @@ def reference_sql(name: str) -> str:
     return resources.files("listing_analytics.plans").joinpath(f"{name}.sql").read_text()
 
 
+def over_model(model: str, name: str) -> str:
+    """``<name>.sql``, which reads the result of ``<model>.sql`` by its name."""
+    return f"WITH {model} AS ({reference_sql(model)}) SELECT * FROM ({reference_sql(name)})"
+
+
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
