@@ -54,17 +54,20 @@ def hour_over_hour(mart: DataFrame) -> DataFrame:
     )
 
 
-def supply_shock(mart: DataFrame, rise: float = config.SHOCK_RISE, drop: float = config.SHOCK_DROP) -> DataFrame:
-    """Hours where the minimum price rose by at least ``rise`` while supply
-    fell by at least ``drop`` (fractions of the previous hour).
+def is_shock(rise: float = config.SHOCK_RISE, drop: float = config.SHOCK_DROP) -> Column:
+    """Whether the minimum price rose by ``rise`` or more while supply fell by ``drop`` or more.
 
     Both are compared at nine decimals, so that a change of exactly the
     threshold counts although its binary fraction may lie just beside it.
     """
-    changes = hour_over_hour(mart)
-    return changes.where(
-        (F.round("price_change_pct", 9) >= F.lit(rise)) & (F.round("quantity_change_pct", 9) <= F.lit(-drop))
-    ).select(*SERIES, "price_change_pct", "quantity_change_pct")
+    return (F.round("price_change_pct", 9) >= F.lit(rise)) & (F.round("quantity_change_pct", 9) <= F.lit(-drop))
+
+
+def supply_shock(mart: DataFrame, rise: float = config.SHOCK_RISE, drop: float = config.SHOCK_DROP) -> DataFrame:
+    """Hours where the minimum price rose by at least ``rise`` while supply
+    fell by at least ``drop`` (fractions of the previous hour).
+    """
+    return hour_over_hour(mart).where(is_shock(rise, drop)).select(*SERIES, "price_change_pct", "quantity_change_pct")
 
 
 def market_kpis(mart: DataFrame) -> DataFrame:
