@@ -41,7 +41,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents' tokens in sequences of 2048."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=True)
 
 
 STAGES = [

@@ -225,8 +225,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(columns).mapInPandas(place, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """Every piece of ``docs`` with its place, and on request its ids (unsigned, 4 bytes each)."""
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """Every piece of ``docs`` with its place and its ids (unsigned, 4 bytes each), or its place alone."""
     pieces = token_pieces(docs, tokenizer, capacity)
     return pack(stored(pieces if with_ids else pieces.drop("ids"), "token-pieces"), capacity)
 
@@ -234,4 +234,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wi
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents of the folder in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(read(spark, folder, "documents"), tokenizer)
+    return pack_documents(read(spark, folder, "documents"), tokenizer, with_ids=False)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import pytest
 
@@ -15,4 +16,6 @@ def test_stages_run_on_odd_rows_and_keep_columns(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {"doc_id", "sequence_id", "offset", "length"} <= set(packed.columns) and packed.count() > 0
+    assert {"doc_id", "sequence_id", "offset", "length", "ids"} <= set(packed.columns)
+    rows = packed.collect()
+    assert rows and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
