@@ -6,7 +6,7 @@ hashes, one per order, with a column per language. Every character of a text is
 looked up by binary search, from the longest n-gram down, and the language with
 the lowest cross-entropy per character wins. Texts that no model expects are
 rejected: the limit of each language is calibrated on documents its model has
-not seen.
+not seen, and is wider for short texts, whose mean cost varies more.
 
 Defined results: null texts and texts without a letter are ``und``, with score 0,
 and rejected. With no labelled document at all, every text is. Equal rows get
@@ -32,8 +32,12 @@ DISCOUNT = 0.75
 UNDETERMINED = "und"
 #: Share of the sample that only calibrates.
 CALIBRATION = 0.2
-#: Bits per character that a text may lie above the worst calibration document.
+#: Bits per character that a text may lie above this quantile of the calibration
+#: documents, so that a few noisy ones among them don't set the limit.
+REJECT_QUANTILE = 0.95
 REJECT_MARGIN = 1.0
+#: Further bits for a text of one character; they fall with the root of its length.
+SHORT_TEXT_BITS = 5.0
 #: Most probable number of distinct characters, for ones never seen.
 CHARACTERS = 65_536
 CHUNK_BYTES = 1 << 19
@@ -125,6 +129,10 @@ class LanguageModels:
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Mean bits per character of each text in each language."""
+        return self.measure(texts)[0]
+
+    def measure(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean bits per character of each text in each language, and the bits its length excuses."""
         # Enough spaces that no n-gram spans two texts.
         parts = [np.concatenate([np.full(self.order - 1, 32, np.uint64), characters(f"{x} ")]) for x in texts]
         bits = self.bits(np.concatenate(parts))
@@ -133,17 +141,18 @@ class LanguageModels:
         sums = np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
         # The first places of the next text are its padding.
         sums[:-1] -= np.stack([bits[s - self.order + 1 : s].sum(axis=0) for s in starts[1:]]) if len(texts) > 1 else 0
-        return sums / (sizes - self.order + 1)[:, None]
+        lengths = sizes - self.order + 1
+        return sums / lengths[:, None], SHORT_TEXT_BITS / np.sqrt(lengths)
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
         """Set each language's limit, and how sharply a lead in bits becomes a score."""
         rows = [(self.languages.index(k), x) for k, v in texts.items() for x in v]
         if not rows:
             return
-        truth, found = np.array([k for k, _ in rows]), self.entropies([x for _, x in rows])
+        truth, (found, excused) = np.array([k for k, _ in rows]), self.measure([x for _, x in rows])
         for k in range(len(self.languages)):
             if (truth == k).any():
-                self.limits[k] = found[truth == k, k].max() + REJECT_MARGIN
+                self.limits[k] = np.quantile((found[:, k] - excused)[truth == k], REJECT_QUANTILE) + REJECT_MARGIN
         likelihood = {s: np.log(self.shares(found, s)[np.arange(len(rows)), truth] + 1e-9).sum() for s in (1, 2, 4, 8, 16, 32)}
         self.sharpness = max(likelihood, key=likelihood.get)
 
@@ -184,12 +193,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
                 start += part.num_rows
                 if not rows:
                     continue
-                found = models.entropies([x for _, x in rows])
+                found, excused = models.measure([x for _, x in rows])
                 best, at = found.argmin(axis=1), [i for i, _ in rows]
                 lines = np.arange(len(rows))
                 out.loc[at, "lang_pred"] = np.array(models.languages, object)[best]
                 out.loc[at, "score"] = models.shares(found, models.sharpness)[lines, best]
-                out.loc[at, "rejected"] = found[lines, best] > models.limits[best]
+                out.loc[at, "rejected"] = found[lines, best] - excused > models.limits[best]
             yield out
 
     found = identify(F.coalesce("text", F.lit("")))

@@ -12,6 +12,12 @@ from listing_analytics.llm.learning import held_out
 from listing_analytics.llm.toxicity import find_toxicity, fit_toxicity
 from tests.llm.rows import documents, empty, sentence
 
+#: Frequent words of real languages, for made-up texts.
+WORDS = {
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer um am sind noch wie einem über einen so zum war haben nur oder aber vor zur bis mehr durch man sein wurde wenn können schon zwischen immer Jahre Menschen",
+    "en": "the of and to in is that for it was on are as with they at be this from have or by one had not but what all were when we there can an your which their said if will each about how up out them then many some would make like him into time has look two more write go see number way could people than first water been who its now find long down day did get come made may part over new sound take only little work know place years live back give most very after things our just name good sentence man think say great where help through much before line right too means old any same tell boy follow came want show also around farm three small set put end does another well large must big even such because turn here why ask went men read need land different home us move try kind hand picture again change off play spell air away animal house",
+    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero sus le ha me si sin sobre este ya entre cuando todo esta ser son dos también fue había era muy años hasta desde está mi porque qué sólo han yo hay vez puede todos así nos ni parte tiene él uno donde bien tiempo mismo ese ahora cada vida otro después te otros aunque esa eso hace otra gobierno tan durante siempre",
+}
 LETTERS = {"aa": "abcde fgh", "bb": "eéèfghikl", "cc": "хуцйкенга"}
 
 
@@ -40,6 +46,22 @@ def test_languages_of_documents_not_learned_from(spark, corpus):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_noisy_documents_do_not_let_another_language_pass(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(900):
+        lang = list(WORDS)[i % 3]
+        text = " ".join(rng.choices(WORDS[lang].split(), k=rng.randint(5, 80)))
+        # Made-up noise under a label: one document in fifty is a few rare letters.
+        noise = lang != "en" and i % 50 < 1
+        rows.append((i, "".join(rng.choices("qxjwkyzv", k=6)) if noise else text, lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = fit_languages(docs.where("lang <> 'en'"))
+    found = identify_languages(docs.where("length(text) > 6"), models).groupBy("document.lang").agg(F.mean(F.col("rejected").cast("int")))
+    shares = dict(found.collect())
+    assert shares["en"] > 0.95 and max(shares["de"], shares["es"]) < 0.02
+
+
 def test_entropy_does_not_depend_on_the_texts_beside(corpus):
     models = fit_languages(corpus)
     texts = ["abc de", "é", "хуц " * 50, "gh fed cba"]
