@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents per class in a sample, and the longest text that can be drawn.
+#: Documents per class in a sample, and the characters taken of each at most.
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 10_000
 #: One document in so many is never learned from, by the CRC-32 of its id.
@@ -24,10 +24,14 @@ def labelled_sample(docs: DataFrame, label: str, n: int = SAMPLE_DOCS, chars: in
 
     A document is drawn when a hash of its id falls under the share that its label
     needs, so nothing is gathered but the sample: some ``n * chars`` characters
-    per label, for labels with up to some hundred values.
+    per label, for labels with up to some hundred values. Of a text longer than
+    ``chars`` a window is taken, at a place that a hash of the id decides.
     """
     rows = docs.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull() & F.col("text").isNotNull())
-    rows = rows.where(F.length("text") <= chars).select(F.col(label).alias("label"), F.xxhash64("doc_id").alias("draw"), "text")
+    places = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("window")), places).cast("int") + 1
+    window = F.substring("text", start, F.lit(chars)).alias("text")
+    rows = rows.select(F.col(label).alias("label"), F.xxhash64("doc_id").alias("draw"), window)
     shares = {value: n / count for value, count in rows.groupBy("label").count().collect()}
     if not shares:
         return pd.DataFrame({"label": [], "draw": [], "text": []})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.language_id import fit_languages, identify_languages, keep_known_languages
-from listing_analytics.llm.learning import held_out
+from listing_analytics.llm.learning import SAMPLE_CHARS, held_out, labelled_sample
 from listing_analytics.llm.toxicity import find_toxicity, fit_toxicity
 from tests.llm.rows import documents, empty, sentence
 
@@ -62,6 +62,17 @@ def test_noisy_documents_do_not_let_another_language_pass(spark):
     assert shares["en"] > 0.95 and max(shares["de"], shares["es"]) < 0.02
 
 
+def test_a_language_of_long_documents_is_learned(spark, corpus):
+    rng = random.Random(5)
+    long = [(1000 + i, sentence(rng, 3000, "mnopqrst"), "dd", 0) for i in range(20)]
+    docs = corpus.unionByName(spark.createDataFrame(long, corpus.schema))
+    sample = labelled_sample(docs, "lang")
+    windows, texts = sample[sample["label"] == "dd"]["text"], [x[1] for x in long]
+    assert len(windows) > 5 and all(len(x) == SAMPLE_CHARS and any(x in text for text in texts) for x in windows)
+    found = identify_languages(docs, fit_languages(docs)).where("document.lang = 'dd'").collect()
+    assert len(found) == 20 and all(r.lang_pred == "dd" and not r.rejected for r in found)
+
+
 def test_entropy_does_not_depend_on_the_texts_beside(corpus):
     models = fit_languages(corpus)
     texts = ["abc de", "é", "хуц " * 50, "gh fed cba"]
