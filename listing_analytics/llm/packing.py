@@ -18,8 +18,6 @@ Rows that repeat a document are packed each. An empty table gives no pieces.
 
 from __future__ import annotations
 
-import functools
-import json
 import os
 import zlib
 from collections import Counter
@@ -28,11 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.storage import read, stored
+from listing_analytics.llm.tokens import tokenizer as tokenizer_of
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -44,23 +42,6 @@ RANK_GROUPS = 256
 ROUNDS = 400
 TAKE = 0.5
 RATE = 0.05
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE vocabulary file whose ids follow its merges.
-
-    The file spells bytes as printable characters: the printable ones of Latin-1
-    stand for themselves, the others for the code points from 256 on.
-    """
-    spec = json.loads(vocabulary)
-    special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    to_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -78,14 +59,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = tokenizer_of(vocabulary.value)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for doc_id, text in zip(part.column(0), part.column(1), strict=True):
-                    ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), SEPARATOR], "<u4")
+                    ids = np.array([*encoder.ids(text.as_py() or ""), SEPARATOR], "<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         data = ids[start : start + length].tobytes()
                         rows.append((doc_id.as_py(), piece, start, length, zlib.crc32(data), data))
