@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.learning import held_out, labelled_sample
+from listing_analytics.llm.learning import held_out, labelled_elsewhere
 from listing_analytics.llm.storage import read
 from listing_analytics.llm.words import ALPHANUMERIC, chunks, gram_hashes, span_hashes, text_bytes, word_hashes, word_spans
 
@@ -43,8 +43,8 @@ COPY_SHARE = 0.3
 SEEN_FLAGS = 1 << 26
 #: Evidence is graded: grade g has log-odds of at least LEAST_ODDS + g - 1.
 GRADES = 5
-#: Longest run without evidence that is told from a longer one.
-LONGEST_RUN = 1024
+#: Runs of words without evidence whose matrices are kept for the next text.
+KEPT_RUNS = 4096
 #: Words per training sequence, steps of gradient ascent, and their size.
 WINDOW = 64
 STEPS = 60
@@ -85,6 +85,7 @@ class ToxicityField:
         toxic, clean = without_copies(toxic), without_copies(clean)
         self.features, self.grades = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         self.emission, self.transition, self.start = np.zeros((GRADES + 1, 2)), np.zeros((2, 2)), np.zeros(2)
+        self.runs: dict[int, np.ndarray] = {}
         self.calibration = (-30.0 if not toxic else 30.0 if not clean else 0.0, 0.0)
         if toxic and clean:
             self._learn_evidence(toxic, clean)
@@ -117,12 +118,20 @@ class ToxicityField:
             np.maximum(grades, np.where(self.features[at] == column, self.grades[at], 0), out=grades)
         return grades, before
 
+    def _grades(self, texts: list[str]) -> list[np.ndarray]:
+        """The grades of each text's words, in one byte each, found for a few texts at a time."""
+        found = []
+        for part in chunks([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text"):
+            grades, before = self.evidence(part.column("text"))
+            found += np.split(grades.astype(np.int8), before[1:-1])
+        return found
+
     def _fit_field(self, toxic: list[str], clean: list[str]) -> None:
         """Raise the likelihood of the labelled words by gradient ascent, over windows of WINDOW words."""
         grades, tags = [], []
         for is_toxic, texts in ((1, toxic), (0, clean)):
-            found, _ = self.evidence(pa.array(texts))
-            found = found[: len(found) // WINDOW * WINDOW].reshape(-1, WINDOW).astype(np.int8)
+            found = np.concatenate(self._grades(texts))
+            found = found[: len(found) // WINDOW * WINDOW].reshape(-1, WINDOW)
             grades.append(found)
             tags.append(((found > 0) * is_toxic).astype(np.int8))
         grades, tags = np.concatenate(grades), np.concatenate(tags)
@@ -159,37 +168,35 @@ class ToxicityField:
         if not len(at):
             return at, np.zeros(0)
         step, emit = np.exp(self.transition), np.exp(self.emission)
-        quiet = self._runs(step * emit[0])
-        gaps = np.minimum(np.diff(at) - 1, LONGEST_RUN)
+        gaps = (np.diff(at) - 1).tolist()
         forward, backward = np.empty((2, len(at), 2))
-        lead, tail = min(at[0], LONGEST_RUN), min(len(grades) - 1 - at[-1], LONGEST_RUN)
-        forward[0] = (emit[0] @ quiet[lead - 1] @ step if lead else np.ones(2)) * emit[grades[at[0]]]
-        backward[-1] = quiet[tail] @ np.ones(2)
+        forward[0] = (emit[0] @ self._run(int(at[0]) - 1) @ step if at[0] else np.ones(2)) * emit[grades[at[0]]]
+        backward[-1] = self._run(len(grades) - 1 - int(at[-1])) @ np.ones(2)
         for i in range(1, len(at)):
-            x = forward[i - 1] @ quiet[gaps[i - 1]] @ step * emit[grades[at[i]]]
+            x = forward[i - 1] @ self._run(gaps[i - 1]) @ step * emit[grades[at[i]]]
             forward[i] = x / x.sum()
         for i in range(len(at) - 2, -1, -1):
-            x = quiet[gaps[i]] @ step @ (emit[grades[at[i + 1]]] * backward[i + 1])
+            x = self._run(gaps[i]) @ step @ (emit[grades[at[i + 1]]] * backward[i + 1])
             backward[i] = x / x.sum()
         both = forward * backward
         return at, both[:, 1] / both.sum(axis=1)
 
-    def _runs(self, quiet: np.ndarray) -> np.ndarray:
-        """The powers of one step without evidence, each scaled to a sum of 1."""
-        if not hasattr(self, "_powers"):
-            powers = [np.eye(2)]
-            for _ in range(LONGEST_RUN):
-                x = powers[-1] @ quiet
-                powers.append(x / x.sum())
-            self._powers = np.array(powers)
-        return self._powers
+    def _run(self, words: int) -> np.ndarray:
+        """``words`` steps without evidence as one matrix, scaled to a sum of 1."""
+        if words not in self.runs:
+            quiet = np.exp(self.transition + self.emission[0])
+            # Scaled to a largest eigenvalue of 1, its powers neither vanish nor overflow.
+            power = np.linalg.matrix_power(quiet / np.abs(np.linalg.eigvals(quiet)).max(), words)
+            if len(self.runs) >= KEPT_RUNS:
+                self.runs.clear()
+            self.runs[words] = power / power.sum()
+        return self.runs[words]
 
     def _calibrate(self, toxic: list[str], clean: list[str]) -> None:
         """Fit the score to the labels, by logistic regression on the logarithm of the expected toxic words."""
         sums = []
         for texts in (toxic, clean):
-            grades, before = self.evidence(pa.array(texts))
-            sums += [self.marginals(grades[a:b])[1].sum() for a, b in zip(before[:-1], before[1:], strict=True)]
+            sums += [self.marginals(grades)[1].sum() for grades in self._grades(texts)]
         x = np.stack([np.ones(len(sums)), np.log1p(sums)], axis=1)
         y, weights = np.arange(len(sums)) < len(toxic), np.zeros(2)
         for _ in range(25):
@@ -205,7 +212,7 @@ class ToxicityField:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityField:
     """A field from a bounded sample of labelled documents outside the held-out ones."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "toxic", SAMPLE_DOCS)
+    sample = labelled_elsewhere(docs, known.withColumnRenamed("toxic", "label"), SAMPLE_DOCS)
     texts = {k: v["text"].tolist() for k, v in sample.groupby("label")}
     return ToxicityField(texts.get(1, []), texts.get(0, []))
 

@@ -22,7 +22,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ BATCH_BYTES = 8 << 20
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD = "page_id long, record_type string, refers_to long, url string, payload binary, payload_bytes long, payload_digest string"
 
+ARROW_RECORD = pa.schema(
+    [(x.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[x.split()[1]]) for x in RECORD.split(", ")]
+)
+
 
 def plan_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """``pages`` with payload, its SHA-1, and the page that a revisit refers to."""
@@ -94,18 +98,19 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(root)
         name, length = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
-                for row in batch.itertuples(index=False):
-                    page_id, refers_to = (None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to))
-                    length += out.write(encode_record(page_id, row.url, row.payload, row.digest, refers_to, date))
-        yield pd.DataFrame({"path": [f"{folder}/{name}"], "length": [length]})
+                for page_id, url, payload, digest, refers_to in zip(*batch.columns, strict=True):
+                    fields = (x.as_py() for x in (page_id, url, payload, digest, refers_to))
+                    length += out.write(encode_record(*fields, date))
+        yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "length": [length]})
 
-    return stored(records.mapInPandas(write, "path string, length long"), "archive-list")
+    columns = records.select("page_id", "url", "payload", "digest", "refers_to")
+    return stored(columns.mapInArrow(write, "path string, length long"), "archive-list")
 
 
 def _members(source, start: int, end: int) -> Iterator[bytes]:
@@ -162,31 +167,31 @@ def decode_record(record: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records of the archives listed by path and length."""
+    """The records of the archives listed by path and length, read by a task for each split.
+
+    ``archives`` is a small stored table: it names files, not records.
+    """
     splits = archives.where("length > 0").select(
         "path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     )
+    # Left to itself, Spark would see a small table and give all splits to one task.
+    spread = splits.repartition(max(1, splits.count()))
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for path, start in zip(batch["path"], batch["start"], strict=True):
+            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 files, name = pyarrow.fs.FileSystem.from_uri(path)
                 with files.open_input_file(name) as source:
                     for member in _members(source, start, start + split_bytes):
                         rows.append(decode_record(member))
                         size += len(member)
                         if size >= BATCH_BYTES:
-                            yield _frame(rows)
+                            yield pa.RecordBatch.from_pylist(rows, ARROW_RECORD)
                             rows, size = [], 0
-        yield _frame(rows)
-
-    return splits.repartition("path", "start").mapInPandas(scan, RECORD)
-
+        yield pa.RecordBatch.from_pylist(rows, ARROW_RECORD)
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[x.split()[0] for x in RECORD.split(", ")])
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+    return spread.mapInArrow(scan, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.language_id import fit_languages, identify_languages, keep_known_languages
 from listing_analytics.llm.learning import SAMPLE_CHARS, held_out, labelled_sample
-from listing_analytics.llm.toxicity import find_toxicity, fit_toxicity
+from listing_analytics.llm.toxicity import ToxicityField, find_toxicity, fit_toxicity, toxic_documents
 from tests.llm.rows import documents, empty, sentence
 
 #: Frequent words of real languages, for made-up texts.
@@ -105,3 +107,32 @@ def test_toxicity_of_odd_tables(spark, corpus):
     none = fit_toxicity(corpus, corpus.select("doc_id", "toxic").limit(0))
     assert {r.score < 0.3 for r in find_toxicity(corpus, none).collect()} == {True}
     assert find_toxicity(empty(spark), field).count() == 0
+
+
+def test_marginals_equal_a_pass_over_every_word():
+    rng = np.random.default_rng(7)
+    field = ToxicityField([], [])
+    field.emission, field.transition = rng.normal(0, 2, field.emission.shape), rng.normal(0, 2, (2, 2))
+    step, emit = np.exp(field.transition), np.exp(field.emission)
+    for n in (1, 2, 50, 6000):
+        grades = np.where(rng.random(n) < 0.01 + (n < 3), rng.integers(1, 6, n), 0)
+        forward, backward = np.empty((2, n, 2))
+        forward[0], backward[-1] = emit[grades[0]], 1
+        for i in range(1, n):
+            forward[i] = forward[i - 1] @ step * emit[grades[i]]
+            forward[i] /= forward[i].sum()
+            backward[-1 - i] = step @ (emit[grades[-i]] * backward[-i])
+            backward[-1 - i] /= backward[-1 - i].sum()
+        both = forward * backward
+        at, chances = field.marginals(grades)
+        assert at.tolist() == np.flatnonzero(grades).tolist()
+        assert np.allclose(chances, (both[:, 1] / both.sum(axis=1))[at])
+
+
+def test_toxic_documents_of_a_folder(spark, corpus, tmp_path):
+    corpus.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = {r.doc_id: r for r in toxic_documents(spark, str(tmp_path)).collect()}
+    assert len(rows) == corpus.count()
+    assert all(r.predicted == (r.score >= 0.3) and r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in rows.items())
+    assert sum(rows[r.doc_id].predicted == r.toxic for r in corpus.collect()) >= 0.97 * len(rows)

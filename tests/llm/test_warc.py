@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.warc import plan_records, read_archives, write_archives
+from listing_analytics.llm.warc import archived_pages, plan_records, read_archives, write_archives
 from listing_analytics.session import new_work_dir
 
 
@@ -47,3 +47,22 @@ def test_archives_are_plain_gzip(spark):
 def test_no_pages(spark):
     archives = write_archives(plan_records(pages(spark).limit(0)), new_work_dir(spark, "archives"))
     assert read_archives(archives).count() == 0
+
+
+def test_splits_are_read_by_many_tasks_and_large_ids_survive(spark):
+    first = 2**53 + 1
+    rows = [(first + i, f"u{i}", "same " * 300 if i < 3 else f"{i} " * 2000) for i in range(40)] + [(None, "u", "")]
+    records = plan_records(spark.createDataFrame(rows, "page_id long, url string, html string")).coalesce(1)
+    archives = write_archives(records, new_work_dir(spark, "archives"))
+    read = read_archives(archives, 100)
+    tasks = read.select("page_id", "refers_to", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in tasks if r.page_id) == [first + i for i in range(40)]
+    assert {r.page_id: r.refers_to for r in tasks if r.refers_to} == {first: first + 2, first + 1: first + 2}
+    assert len({r.task for r in tasks}) > 20
+
+
+def test_pages_of_a_folder(spark, tmp_path):
+    pages(spark).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = archived_pages(spark, str(tmp_path)).collect()
+    want = {(p, hashlib.sha1((h or "").encode()).hexdigest(), len((h or "").encode())) for p, _, h in pages(spark).collect()}
+    assert len(rows) == 10 and {(r.page_id, r.payload_digest, r.payload_bytes) for r in rows} == want
