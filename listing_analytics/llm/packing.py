@@ -8,8 +8,8 @@ of lengths that fit one sequence, and the program asks for the fewest
 configurations that cover the histogram. Multiplicative weights solve it. Each
 length has a price; a knapsack dynamic program finds the dearest configurations
 at these prices; they take a part of what is left, in whole copies, which rounds
-the solution on the way; lengths left behind grow dearer. What no repeated
-configuration covers is placed by best fit, longest first. Spark then ranks the
+the solution on the way; lengths left behind grow dearer. What no whole copy of a
+configuration covers in the end is placed by best fit, longest first. Spark then ranks the
 pieces of each length and looks up the place of every rank.
 
 Defined results: a null text is an empty document and holds the separator alone.
@@ -40,6 +40,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_GROUPS = 256
 #: Price rounds of the linear program, the share of the rest that a round may take, and how fast prices move.
 ROUNDS = 400
+#: Rounds without a piece placed, while prices move on, before the program ends.
+PATIENCE = 20
 TAKE = 0.5
 RATE = 0.05
 
@@ -134,14 +136,12 @@ def solve(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Counter
     solution = [(Counter({capacity: 1}), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
     weights = np.ones(capacity + 1)
-    start = np.maximum(left, 1)
-    for turn in range(ROUNDS):
-        if left.sum() <= 8 * capacity:
-            break
+    start, idle = np.maximum(left, 1), 0
+    for _ in range(ROUNDS):
+        before = left.sum()
         # A token's fair price is one of the sequence's; weights shift it.
         first = _knapsack(np.where(left > 0, size * weights, 0), capacity)
-        share = 1 if turn == ROUNDS - 1 else TAKE
-        allowed = np.ceil(left * share).astype(np.int64)
+        allowed = np.ceil(left * TAKE).astype(np.int64)
         for length in lengths[::-1]:
             while allowed[length] > 0:
                 content = Counter([int(length), *_configuration(first, capacity - int(length))])
@@ -152,6 +152,9 @@ def solve(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple[Counter
                 for x, n in content.items():
                     allowed[x] -= n * copies
                     left[x] -= n * copies
+        idle = idle + 1 if left.sum() == before else 0
+        if idle == PATIENCE or not left.any():
+            break
         behind = left / start
         weights *= np.exp(RATE * (behind - behind[left > 0].mean() if left.any() else 0))
     return solution + _best_fit(left, capacity)
