@@ -22,14 +22,15 @@ KEY = ["snapshot_timestamp", "auction_id"]
 
 
 def basket_offers(
-    payloads: DataFrame,
+    payloads: DataFrame | None,
     basket: DataFrame,
     poll_table: DataFrame | None = None,
     accepted: DataFrame | None = None,
 ) -> DataFrame:
     """Basket listings of accepted polls, one row per offered element.
 
-    ``accepted`` may pass ``accepted_listings`` already computed. Columns:
+    ``accepted`` may pass ``accepted_listings`` already computed, which makes
+    ``payloads`` needless. Columns:
     snapshot_timestamp, auction_id, item_id, quantity, unit_price,
     landed_at, payload_id, pos, fetched_at.
     """
@@ -50,23 +51,28 @@ def first_offers(
     return offers.groupBy(*KEY).agg(first).select(*KEY, *(F.col(f"o.{c}").alias(c) for c in columns))
 
 
-def stored_keys_of(existing: DataFrame, offers: DataFrame) -> DataFrame:
-    """Stored rows of the snapshots the offers touch.
+def stored_keys_of(existing: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Stored rows of the given ``snapshots``, those that the offers touch.
 
-    The touched snapshot times are few (one per poll); a semi join against
+    These times are few (one per poll); a semi join against
     them (and against their dates, when the store is date-partitioned)
     prunes the stored table before the key join.
     """
-    touched = offers.select("snapshot_timestamp").distinct()
+    touched = snapshots.select("snapshot_timestamp").distinct()
     if "snapshot_date" in existing.columns:
         dates = touched.select(F.to_date("snapshot_timestamp").alias("snapshot_date")).distinct()
         existing = existing.join(dates, "snapshot_date", "left_semi")
     return existing.join(touched, "snapshot_timestamp", "left_semi")
 
 
-def new_rows(offers: DataFrame, *existing: DataFrame) -> DataFrame:
-    """First offers whose key is in none of the ``existing`` tables, stamped with the load time."""
-    stored = reduce(DataFrame.union, (stored_keys_of(table, offers).select(*KEY) for table in existing))
+def new_rows(offers: DataFrame, *existing: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """First offers whose key is in none of the ``existing`` tables, stamped with the load time.
+
+    ``snapshots`` may name the snapshot times of all offers, such as the accepted
+    polls, so that they needn't be gathered from the offers themselves.
+    """
+    snapshots = offers if snapshots is None else snapshots
+    stored = reduce(DataFrame.union, (stored_keys_of(table, snapshots).select(*KEY) for table in existing))
     fresh = first_offers(offers).join(stored, KEY, "left_anti")
     return fresh.withColumn("loaded_at", F.current_timestamp()).select(
         *LISTING_COLUMNS, "payload_id", "fetched_at"
@@ -74,7 +80,7 @@ def new_rows(offers: DataFrame, *existing: DataFrame) -> DataFrame:
 
 
 def ingest_summary(
-    payloads: DataFrame,
+    payloads: DataFrame | None,
     basket: DataFrame,
     poll_table: DataFrame | None = None,
     accepted_rows: DataFrame | None = None,
@@ -84,6 +90,7 @@ def ingest_summary(
     n_rows counts basket elements over the poll's distinct documents,
     repeats included; n_items counts distinct basket items; basket_size is
     the number of tracked items. A poll without basket listings reports 0.
+    With both ``poll_table`` and ``accepted_rows``, ``payloads`` is needless.
     """
     if poll_table is None:
         poll_table = pl.polls(payloads, basket)

@@ -18,6 +18,7 @@ from listing_analytics.functions import timefmt
 
 POLL = "fetched_at"
 
+REASON_BROKEN = "broken_text"
 REASON_MALFORMED = "malformed_header"
 REASON_MISSING_ITEM = "missing_item_id"
 REASON_MISSING_ID = "missing_listing_id"
@@ -28,16 +29,19 @@ def documents(payloads: DataFrame) -> DataFrame:
 
     Columns: payload_id, fetched_at, landed_at, last_modified,
     header_status, snapshot_timestamp (NULL for a malformed header),
-    n_listings (0 when ``auctions`` is NULL), plus the first listing's
-    fields for profiling.
+    n_listings (0 when ``auctions`` is NULL), broken (the text could not be
+    read; false for documents that didn't come as text), plus the first
+    listing's fields for profiling.
     """
     first = F.get(F.col("auctions"), 0)
+    broken = F.coalesce("broken", F.lit(False)) if "broken" in payloads.columns else F.lit(False)
     docs = payloads.select(
         "payload_id",
         "fetched_at",
         "landed_at",
         "last_modified",
         F.coalesce(F.size("auctions"), F.lit(0)).cast("long").alias("n_listings"),
+        broken.alias("broken"),
         first.getField("id").alias("first_auction_id"),
         first.getField("item").getField("id").alias("first_item_id"),
         first.getField("quantity").alias("first_quantity"),
@@ -140,9 +144,16 @@ def with_basket_flag(listings: DataFrame, basket: DataFrame) -> DataFrame:
 
 
 def polls(payloads: DataFrame, basket: DataFrame) -> DataFrame:
+    """``polls_of`` for landed documents."""
+    return polls_of(documents(payloads), exploded(payloads), basket)
+
+
+def polls_of(docs: DataFrame, listings: DataFrame, basket: DataFrame) -> DataFrame:
     """One row per poll with its snapshot time and verdict.
 
-    A poll is rejected whole when a document's header is neither absent,
+    ``docs`` and ``listings`` are the documents and their listings, as
+    ``documents`` and ``exploded`` give them. A poll is rejected whole when
+    the text of a document is broken; else when a header is neither absent,
     empty nor an HTTP date; else when any listing lacks its item id; else
     when a basket listing lacks its own id. Columns: fetched_at,
     snapshot_timestamp (NULL when rejected), header_snapshot (the time the
@@ -150,15 +161,16 @@ def polls(payloads: DataFrame, basket: DataFrame) -> DataFrame:
     (NULL when accepted), accepted, n_documents, n_listings, landed_at
     (earliest).
     """
-    per_doc = documents(payloads).groupBy(POLL).agg(
+    per_doc = docs.groupBy(POLL).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum("n_listings").cast("long").alias("n_listings"),
+        F.max("broken").alias("_broken"),
         F.max((F.col("header_status") == timefmt.HEADER_MALFORMED).cast("int")).alias("_bad_header"),
         F.min("snapshot_timestamp").alias("snapshot_timestamp"),
         F.min("landed_at").alias("landed_at"),
     )
     listing_flags = (
-        with_basket_flag(exploded(payloads), basket)
+        with_basket_flag(listings, basket)
         .groupBy(POLL)
         .agg(
             F.max(F.col("item_missing").cast("int")).alias("_no_item"),
@@ -167,7 +179,8 @@ def polls(payloads: DataFrame, basket: DataFrame) -> DataFrame:
     )
     joined = per_doc.join(listing_flags, POLL, "left")
     reason = (
-        F.when(F.col("_bad_header") == 1, F.lit(REASON_MALFORMED))
+        F.when(F.col("_broken"), F.lit(REASON_BROKEN))
+        .when(F.col("_bad_header") == 1, F.lit(REASON_MALFORMED))
         .when(F.col("_no_item") == 1, F.lit(REASON_MISSING_ITEM))
         .when(F.col("_no_id") == 1, F.lit(REASON_MISSING_ID))
     )
@@ -200,9 +213,13 @@ def accepted_listings(payloads: DataFrame, basket: DataFrame, poll_table: DataFr
     """
     if poll_table is None:
         poll_table = polls(payloads, basket)
+    return accepted_of(exploded(payloads), basket, poll_table)
+
+
+def accepted_of(listings: DataFrame, basket: DataFrame, poll_table: DataFrame) -> DataFrame:
+    """``accepted_listings`` for listings in the shape of ``exploded``."""
     ok = poll_table.where("accepted").select(POLL, "snapshot_timestamp")
-    rows = with_basket_flag(exploded(payloads), basket)
-    return rows.join(ok, POLL, "inner")
+    return with_basket_flag(listings, basket).join(ok, POLL, "inner")
 
 
 def replayed_snapshots(payloads: DataFrame) -> DataFrame:

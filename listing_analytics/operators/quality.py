@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics import config
 from listing_analytics.functions import text
 from listing_analytics.functions.timefmt import hour_of, whole_seconds_between
+from listing_analytics.operators.fence import outlier_listings
 
 INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
@@ -113,6 +114,92 @@ def snapshot_gaps(listings: DataFrame) -> DataFrame:
     )
 
 
+def daily_quality_report(
+    listings: DataFrame,
+    basket: DataFrame,
+    cutoff=config.ANALYSIS_CUTOFF,
+    warn_after: int = config.FRESHNESS_WARN_SECONDS,
+    error_after: int = config.FRESHNESS_ERROR_SECONDS,
+) -> DataFrame:
+    """One row per UTC day from the first to the last stored snapshot, days without rows included.
+
+    Listings are reduced to a row per snapshot once; days, gaps and missing
+    hours come from these few rows. A day's longest gap reaches back to the
+    snapshot before each of its own, which may lie days earlier: only the last
+    snapshot of every day is carried along the calendar. ``status`` is 'error'
+    for a day without rows or with a gap beyond ``error_after`` seconds, 'warn'
+    beyond ``warn_after``, else 'pass'.
+    """
+    tracked = F.array_contains(basket_ids(basket), F.col("item_id"))
+    snapshots = (
+        listings.withColumn("tracked", F.coalesce(tracked, F.lit(False)))
+        .groupBy("snapshot_timestamp")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("quantity").isNull()).alias("null_quantities"),
+            F.count_if(F.col("unit_price").isNull()).alias("null_prices"),
+            F.count_if(~F.col("tracked")).alias("untracked_rows"),
+            # At most the basket.
+            F.collect_set(F.when(F.col("tracked"), F.col("item_id"))).alias("items"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
+        .withColumn("day", F.to_date("snapshot_timestamp"))
+    )
+    in_day = Window.partitionBy("day").orderBy("snapshot_timestamp")
+    gap = F.unix_micros("snapshot_timestamp") - F.unix_micros(F.lag("snapshot_timestamp").over(in_day))
+    delay = F.unix_micros("loaded_at") - F.unix_micros("snapshot_timestamp")
+    days = (
+        snapshots.withColumn("gap", gap)
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("snapshots"),
+            *(F.sum(c).alias(c) for c in ("n_rows", "null_quantities", "null_prices", "untracked_rows")),
+            F.min("n_rows").alias("smallest_snapshot"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("items")))).alias("present_items"),
+            F.max("gap").alias("gap"),
+            F.max(delay).alias("delay"),
+            F.min("snapshot_timestamp").alias("first"),
+            F.max("snapshot_timestamp").alias("last"),
+        )
+    )
+    span = snapshots.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    missing = snapshot_gaps(snapshots).where("missing").groupBy(F.to_date("hour").alias("day")).agg(F.count(F.lit(1)).alias("missing_hours"))
+    outliers = outlier_listings(listings, cutoff).groupBy(F.to_date("snapshot_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("outliers"))
+    rows = calendar.join(days, "day", "left").join(missing, "day", "left").join(outliers, "day", "left")
+    # One row per day of the history.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.unix_micros("first") - F.unix_micros(F.last("last", ignorenulls=True).over(earlier))
+    rows = rows.withColumn("longest", F.greatest("gap", since))
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    def seconds(micros: str) -> Column:
+        return (F.col(micros) / F.lit(1_000_000)).cast("long")
+
+    status = (
+        F.when(F.col("n_rows").isNull() | (F.col("longest") > error_after * 1_000_000), "error")
+        .when(F.col("longest") > warn_after * 1_000_000, "warn")
+        .otherwise("pass")
+    )
+    return rows.select(
+        "day",
+        count("snapshots"),
+        count("missing_hours"),
+        count("n_rows"),
+        F.col("smallest_snapshot").cast("long").alias("smallest_snapshot"),
+        count("null_quantities"),
+        count("null_prices"),
+        count("untracked_rows"),
+        count("outliers"),
+        (F.coalesce(F.size(basket_ids(basket)), F.lit(0)) - F.coalesce("present_items", F.lit(0))).cast("long").alias("missing_items"),
+        seconds("longest").alias("longest_gap_seconds"),
+        seconds("delay").alias("max_load_delay_seconds"),
+        status.alias("status"),
+    )
+
+
 def basket_ids(basket: DataFrame) -> Column:
     """The tracked ids as one array value (a scalar subquery)."""
     ids = basket.where(F.col("item_id").isNotNull()).select("item_id").distinct()

@@ -51,3 +51,10 @@ def lookup_name_check(spark: SparkSession, folder: str) -> DataFrame:
     sess.configure(spark)
     t = Tables(spark, folder)
     return q.lookup_name_check(t.item_lookup, t.item_catalogue, t.basket_items)
+
+
+def daily_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, late loads, missing values and outliers of every stored day."""
+    sess.configure(spark)
+    t = Tables(spark, folder)
+    return q.daily_quality_report(t.auction_listings, t.basket_items)

@@ -74,6 +74,11 @@ def create_listing_store(history: DataFrame, path: str) -> None:
     _write(history.select(*LISTING_COLUMNS, *lineage), path, "errorifexists", spread=True)
 
 
+def ensure_listing_store(spark: SparkSession, path: str) -> None:
+    """Make an empty store at ``path`` unless there is one."""
+    spark.createDataFrame([], T.StructType(LISTING_STORE.fields[:-1])).write.mode("ignore").parquet(path)
+
+
 def append_listings(rows: DataFrame, path: str) -> None:
     """Append rows to the listing store; new files only, old rows untouched."""
     _write(rows.select(*LISTING_STORE_COLUMNS), path, "append")
