@@ -4,8 +4,8 @@ Notices are templates of known wording. Every word pair of every document is
 hashed and joined to the places of equal pairs in the templates. A match votes
 for its diagonal, the document's word less the template's: the words of a true
 notice share one. Votes are counted by diagonal, diagonals a few words apart are
-merged, which bridges a word left out or put in, and a span counts when enough of
-the template's pairs voted. A short phrase needs every pair on one diagonal, so
+merged, which bridges a word left out or put in, and a span counts when enough different
+pairs of the template stand near the places that its start gives them. A short phrase needs every pair on one diagonal, so
 its words stand consecutively.
 
 Defined results: null texts are empty and have no word. Equal rows are judged
@@ -44,7 +44,9 @@ NOTICES = {
 GRAM = 2
 #: Diagonals this near to the last one belong to the same span.
 MERGE_WORDS = 2
-#: Least share of a notice's pairs that must vote.
+#: Words by which a pair may stand off the span's start, as a share of the notice's pairs.
+DRIFT = 0.5
+#: Least share of a notice's pairs that must be found.
 COVERAGE = 0.75
 
 
@@ -97,22 +99,31 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     votes = rows.mapInArrow(_pairs, "row long, doc_id long, place long, hash long").join(
         F.broadcast(template_pairs(docs.sparkSession, phrases, notices)), "hash"
     )
-    by_diagonal = votes.groupBy("row", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.max("doc_id").alias("doc_id"), F.max("place").alias("place")
+    template = ["row", "template", "label", "exact", "pairs"]
+    by_diagonal = votes.groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("places"), F.max("doc_id").alias("doc_id"), F.max("place").alias("place")
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MERGE_WORDS, F.lit(True)) | F.col("exact")
+    # The diagonal with most votes is where the notice starts.
+    in_span = Window.partitionBy("row", "template", "span")
+    start = F.min_by("diagonal", F.struct(-F.size("places"), "diagonal")).over(in_span)
+    near = F.coalesce(F.abs(F.col("diagonal") - F.col("start")) <= F.col("pairs") * DRIFT, F.lit(True))
+    # A span is verified by the different places of the template found in order: repeats of
+    # one word pair are one place, and words far from where the notice has them don't count.
     spans = (
         by_diagonal.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy("row", "template", "label", "exact", "pairs", "span")
+        .withColumn("start", start)
+        .select("*", F.explode_outer(F.when(near, F.col("places"))).alias("at"))
+        .groupBy(*template, "span")
         .agg(
-            F.sum("votes").alias("votes"),
-            F.min_by("diagonal", F.struct(-F.col("votes"), "diagonal")).alias("start"),
+            F.size(F.collect_set("at")).alias("found"),
+            F.max("start").alias("start"),
             F.max("doc_id").alias("doc_id"),
             F.max("place").alias("place"),
         )
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
+        .withColumn("coverage", F.col("found") / F.col("pairs"))
     )
     is_doc = F.col("template").isNull()
     found = F.when(
