@@ -137,3 +137,33 @@ def conflicting_listings(payloads: DataFrame, basket: DataFrame, existing: DataF
         F.max(F.col("pos").isNull()).alias("in_table"),
     )
     return per_key.where("n_offers >= 2 or (n_offers = 1 and in_table)")
+
+
+def ingest_reconcile(payloads: DataFrame, basket: DataFrame, listings: DataFrame) -> DataFrame:
+    """Stored listings against the offers of accepted polls, per offered snapshot.
+
+    missing: offered, but not stored at that time; extra: stored without an offer;
+    changed: stored with an item, quantity and price that no offer of the listing
+    had, NULLs being equal. Offers and stored rows are first reduced to one row per
+    version of a listing, so repeated documents and replays cost no further work.
+    """
+    poll_table = pl.polls(payloads, basket)
+    columns = [*KEY, "item_id", "quantity", "unit_price"]
+    offers = basket_offers(payloads, basket, poll_table).select(*columns, F.lit(True).alias("is_offer"))
+    stored = stored_keys_of(listings, poll_table.where("accepted")).select(*columns, F.lit(False).alias("is_offer"))
+    versions = offers.union(stored).groupBy(*columns).agg(
+        F.bool_or("is_offer").alias("offered"), F.bool_or(~F.col("is_offer")).alias("stored")
+    )
+    ids = versions.groupBy(*KEY).agg(
+        F.bool_or("offered").alias("offered"),
+        F.bool_or("stored").alias("stored"),
+        F.bool_or(F.col("offered") & F.col("stored")).alias("same"),
+    )
+    counts = ids.groupBy("snapshot_timestamp").agg(
+        F.count_if("offered").alias("offered"),
+        F.count_if("stored").alias("stored"),
+        F.count_if(F.col("offered") & ~F.col("stored")).alias("missing"),
+        F.count_if(~F.col("offered") & F.col("stored")).alias("extra"),
+        F.count_if(F.col("offered") & F.col("stored") & ~F.col("same")).alias("changed"),
+    )
+    return counts.where("offered > 0")

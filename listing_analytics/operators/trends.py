@@ -197,3 +197,27 @@ def listing_lifetimes(listings: DataFrame) -> DataFrame:
         "last_quantity",
         F.col("f.unit_price").alias("unit_price"),
     )
+
+
+def supply_drop_effect(mart: DataFrame, max_lag: int = 6) -> DataFrame:
+    """Correlation of each item's supply changes with its price changes some hours later.
+
+    A supply change is paired with the price change of the hour exactly ``lag``
+    hours later; hours without one form no pair. NULL with fewer than two
+    pairs or when either side never changes its value. A negative value means
+    that prices rise after supply falls.
+    """
+    changes = hour_over_hour(mart).withColumn("hour", hour_of("snapshot_timestamp"))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    supply = changes.where("quantity_change_pct IS NOT NULL").select("item_id", "hour", F.col("quantity_change_pct").alias("x"), lags)
+    supply = supply.withColumn("hour", F.timestamp_add("HOUR", "lag", "hour"))
+    price = changes.where("price_change_pct IS NOT NULL").select("item_id", "hour", F.col("price_change_pct").alias("y"))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    spread = F.stddev_samp("x") * F.stddev_samp("y")
+    found = supply.join(price, ["item_id", "hour"]).groupBy("item_id", "lag").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.when(varied, F.covar_samp("x", "y") / spread).alias("change_corr")
+    )
+    every = changes.select("item_id").distinct().select("item_id", lags)
+    return every.join(found, ["item_id", "lag"], "left").select(
+        "item_id", "lag", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"), "change_corr"
+    )

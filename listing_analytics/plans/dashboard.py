@@ -93,3 +93,15 @@ def supply_flow(spark: SparkSession, folder: str) -> DataFrame:
     """New, vanished and changed supply between consecutive snapshots."""
     sess.configure(spark)
     return supply.supply_flow(Tables(spark, folder).auction_listings)
+
+
+def sales_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each item sold between snapshots, and their value."""
+    sess.configure(spark)
+    t = Tables(spark, folder)
+    return supply.sales_volume(t.auction_listings, t.listing_time_left)
+
+
+def supply_drop_effect(spark: SparkSession, folder: str, max_lag: int = 6) -> DataFrame:
+    """Whether an item's price changes follow its supply changes, and how many hours later."""
+    return trends.supply_drop_effect(compute_mart(spark, folder), max_lag)

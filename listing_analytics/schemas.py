@@ -16,6 +16,8 @@ LISTING = T.StructType(
     ]
 )
 
+TIME_LEFT = T.StructType([T.StructField("id", T.LongType()), T.StructField("time_left", T.StringType())])
+
 AUCTION = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -63,6 +65,7 @@ WANTED_NAMES = T.StructType([T.StructField("name", T.StringType())])
 
 TABLE_SCHEMAS = {
     "auction_listings": LISTING,
+    "listing_time_left": TIME_LEFT,
     "poll_payloads": PAYLOAD,
     "item_catalogue": CATALOGUE,
     "basket_items": BASKET,

@@ -14,6 +14,7 @@ import pandas as pd
 
 TABLES = [
     "auction_listings",
+    "listing_time_left",
     "poll_payloads",
     "item_catalogue",
     "basket_items",
