@@ -6,10 +6,10 @@ Plan shape, chosen for large and skewed inputs:
    (item, snapshot). ``percentile`` keeps a value-to-count map per group and
    combines it map-side, so only distinct prices cross the shuffle, and a
    group holding a third of all rows is spread over every scan task.
-2. The per-group bounds are one row per group. They are broadcast when their
-   row count is within a checked limit, so the listings themselves are never
-   shuffled for the fence; beyond the limit the join shuffles on the group
-   key and adaptive execution splits skewed groups.
+2. The per-group bounds are one row per group. Spark broadcasts them while
+   their measured size is below its limit, and then the listings aren't
+   shuffled for the fence; beyond it the join shuffles on the group key and
+   adaptive execution splits skewed groups.
 
 Bounds are compared exactly: quartiles of integer copper are multiples of
 0.25, so they, the bounds and the 10% floor are held as decimals and each

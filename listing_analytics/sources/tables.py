@@ -35,7 +35,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        # One DataFrame per table, so size checks on a dimension run once.
         if name not in self._read:
             self._read[name] = read_table(self.spark, self.folder, name)
         return self._read[name]
