@@ -4,8 +4,10 @@ Each source has a target repetition rate: its target share of all text over its
 present share. A document's number of copies is drawn from a Poisson
 distribution with that mean, by inverting the distribution at a number hashed
 from the document and a seed. So every task draws alone, a second run draws the
-same, and no source is gathered anywhere. The copies are dealt to partitions and
-sorted there by another hash, which shuffles them globally.
+same, and no source is gathered anywhere. The rates, one row for each source, are
+a table of their own, which Spark broadcasts while its files are small; so texts
+move once, when the copies are dealt to partitions and sorted there by another
+hash, which shuffles them globally.
 
 Defined results: rows without a source are a source of their own. A null text
 weighs as much as an empty one. Rows that repeat a document get equal numbers of
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.storage import read
+from listing_analytics.llm.storage import read, stored
 
 SEED = 20_240_601
 #: Target weight of a source: its size to this power. Below 1, small sources gain.
@@ -76,6 +78,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED) -> DataFr
         .withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN)).cast("int"))
         .select(F.col("source").alias("of"), "parts", _distribution(F.col("rate") / F.col("parts")).alias("distribution"))
     )
+    rates = stored(rates, "source-rates")
     rows = docs.select(
         F.struct("*").alias("document"), "source", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw")
     )
