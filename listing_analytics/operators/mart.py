@@ -2,8 +2,7 @@
 
 One row per (item, snapshot) of staged listings. The aggregation is
 partial-then-final, so a hot group is combined in every scan task before
-the shuffle; the name join runs after grouping, against a broadcast lookup
-whose size is checked.
+the shuffle; the name join runs after grouping, when few rows are left.
 """
 
 from __future__ import annotations

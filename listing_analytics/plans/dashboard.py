@@ -8,7 +8,7 @@ from listing_analytics import config
 from listing_analytics import session as sess
 from listing_analytics.operators import approx
 from listing_analytics.operators import fence as fence_ops
-from listing_analytics.operators import supply
+from listing_analytics.operators import ranks, supply
 from listing_analytics.operators import trends
 from listing_analytics.plans.staging import compute_mart
 from listing_analytics.sources.tables import Tables
@@ -89,6 +89,12 @@ def price_ladder(spark: SparkSession, folder: str) -> DataFrame:
     return supply.price_ladder(fence_ops.staged_listings(Tables(spark, folder).auction_listings))
 
 
+def price_history_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Price levels of each item over the whole history, to tell whether today's price is cheap."""
+    sess.configure(spark)
+    return ranks.price_history_levels(Tables(spark, folder).auction_listings)
+
+
 def supply_flow(spark: SparkSession, folder: str) -> DataFrame:
     """New, vanished and changed supply between consecutive snapshots."""
     sess.configure(spark)

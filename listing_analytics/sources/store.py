@@ -8,6 +8,8 @@ partition overwrite; other days are never rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,9 +130,9 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path).select(*LISTING_COLUMNS)
 
 
-def write_mart(mart: DataFrame, path: str) -> None:
+def write_mart(mart: DataFrame, path: str, columns: Sequence[str] = MART_COLUMNS) -> None:
     """Write the whole mart as a table (a new folder, or every day replaced)."""
-    _write(mart.select(*MART_COLUMNS), path, "overwrite", replaced="static")
+    _write(mart.select(*columns), path, "overwrite", replaced="static")
 
 
 def overwrite_mart_days(mart: DataFrame, path: str) -> None:
