@@ -135,14 +135,19 @@ class LanguageModels:
         """Mean bits per character of each text in each language, and the bits its length excuses."""
         # Enough spaces that no n-gram spans two texts.
         parts = [np.concatenate([np.full(self.order - 1, 32, np.uint64), characters(f"{x} ")]) for x in texts]
-        bits = self.bits(np.concatenate(parts))
         sizes = np.array([len(x) for x in parts])
+        lengths = sizes - self.order + 1
+        excused = SHORT_TEXT_BITS / np.sqrt(lengths)
+        if len(parts) == 1:
+            # One text may be very long, so its costs are summed in blocks.
+            blocks = (parts[0][i : i + CHUNK_BYTES + self.order - 1] for i in range(0, lengths[0], CHUNK_BYTES))
+            return sum(self.bits(x).sum(axis=0, dtype=np.float64) for x in blocks)[None, :] / lengths[0], excused
+        bits = self.bits(np.concatenate(parts))
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         sums = np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
         # The first places of the next text are its padding.
-        sums[:-1] -= np.stack([bits[s - self.order + 1 : s].sum(axis=0) for s in starts[1:]]) if len(texts) > 1 else 0
-        lengths = sizes - self.order + 1
-        return sums / lengths[:, None], SHORT_TEXT_BITS / np.sqrt(lengths)
+        sums[:-1] -= np.stack([bits[s - self.order + 1 : s].sum(axis=0) for s in starts[1:]])
+        return sums / lengths[:, None], excused
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
         """Set each language's limit, and how sharply a lead in bits becomes a score."""

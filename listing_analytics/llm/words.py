@@ -26,12 +26,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i < n."""
+    """BASE**i and BASE**-i modulo 2**64 for i <= n."""
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     one = np.ones(1, np.uint64)
-    return tuple(np.concatenate([one, np.cumprod(np.full(n - 1, x, np.uint64))]) for x in (BASE, inverse))
+    return tuple(np.concatenate([one, np.cumprod(np.full(n, x, np.uint64))]) for x in (BASE, inverse))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -71,13 +71,26 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span, the same wherever its bytes stand; A-Z count as a-z."""
-    size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data] + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = CHUNK_BYTES) -> np.ndarray:
+    """A 64-bit hash of each span, the same wherever its bytes stand; A-Z count as a-z.
+
+    Spans are sorted and don't overlap. Bytes are summed in blocks, each weighted by
+    a power of its place, so that memory doesn't grow with the longest text.
+    """
+    up, down = _powers(block)
+    at_start, at_end, shift = np.zeros((3, len(starts)), np.uint64)
+    total, scale, unscale = np.zeros(1, np.uint64), up[:1], down[:1]
+    for begin in range(0, len(data), block):
+        part = data[begin : begin + block]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((LOWER[part] + np.uint64(1)) * up[: len(part)], out=sums[1:])
+        here = slice(*np.searchsorted(starts, [begin, begin + len(part)]))
+        at_start[here] = total + scale * sums[starts[here] - begin]
+        shift[here] = unscale * down[starts[here] - begin]
+        here = slice(*np.searchsorted(ends, [begin, begin + len(part)], "right"))
+        at_end[here] = total + scale * sums[ends[here] - begin]
+        total, scale, unscale = total + scale * sums[-1:], scale * up[-1:], unscale * down[-1:]
+    return mix((at_end - at_start) * shift)
 
 
 def word_hashes(texts: pa.StringArray, in_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
