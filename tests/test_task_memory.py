@@ -21,3 +21,8 @@ def test_documents_are_read_row_by_row(spark, tmp_path):
     session.configure(spark)
     scan = [x for x in plan(spark.read.parquet(f"{tmp_path}/documents")) if "FileScan" in x]
     assert len(scan) == 1 and "Batched: false" in scan[0]
+
+
+def test_tasks_get_small_parts_of_a_shuffle(spark):
+    session.configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("16m", "16777216b")
