@@ -26,3 +26,10 @@ def test_documents_are_read_row_by_row(spark, tmp_path):
 def test_tasks_get_small_parts_of_a_shuffle(spark):
     session.configure(spark)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("16m", "16777216b")
+
+
+def test_offers_are_dealt_by_key_before_they_are_reduced(spark):
+    offers = ingest.basket_offers(two_polls(spark), pr.basket(spark))
+    lines = plan(ingest.first_offers(offers))
+    dealt = next(i for i, x in enumerate(lines) if "Exchange hashpartitioning(snapshot_timestamp" in x)
+    assert "Aggregate" not in lines[dealt + 1]
