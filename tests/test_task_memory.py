@@ -33,3 +33,11 @@ def test_offers_are_dealt_by_key_before_they_are_reduced(spark):
     lines = plan(ingest.first_offers(offers))
     dealt = next(i for i, x in enumerate(lines) if "Exchange hashpartitioning(snapshot_timestamp" in x)
     assert "Aggregate" not in lines[dealt + 1]
+
+
+def test_conflicts_need_each_offer_once(spark):
+    stored = pr.history(spark, [(pr.t(1), 1, 1, 1, 100), (pr.t(1), 2, 2, 1, 99)])
+    found = ingest.conflicting_listings(two_polls(spark), pr.basket(spark), stored)
+    assert not any("Expand" in x for x in plan(found))
+    rows = {r.auction_id: (r.n_offers, r.n_versions, r.in_table) for r in found.collect()}
+    assert rows == {1: (2, 1, True), 2: (2, 2, True)}
