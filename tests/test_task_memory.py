@@ -41,3 +41,9 @@ def test_conflicts_need_each_offer_once(spark):
     assert not any("Expand" in x for x in plan(found))
     rows = {r.auction_id: (r.n_offers, r.n_versions, r.in_table) for r in found.collect()}
     assert rows == {1: (2, 1, True), 2: (2, 2, True)}
+
+
+def test_summary_needs_each_listing_once(spark):
+    summary = ingest.ingest_summary(two_polls(spark).union(two_polls(spark)), pr.basket(spark))
+    assert not any("Expand" in x for x in plan(summary))
+    assert [(r.n_rows, r.n_items) for r in summary.collect()] == [(2, 2), (2, 2)]
