@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from listing_analytics.llm.storage import read, stored
 from listing_analytics.llm.tokens import tokenizer
 from listing_analytics.llm.words import chunks
+from listing_analytics.session import read_arrays_by_row
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -213,5 +214,6 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token alignment of every document of the folder."""
+    read_arrays_by_row(spark)
     files = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in (BYTE_LEVEL_FILE, PIECE_FILE))
     return link_counts(stored(align_tokens(read(spark, folder, "documents"), *files), "aligned-tokens"))
