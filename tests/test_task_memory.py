@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
 import payload_rows as pr
+import pyarrow.parquet as pq
 from listing_analytics import session
 from listing_analytics.operators import ingest
+from listing_analytics.streaming import pipeline
 
 
 def plan(df) -> list[str]:
@@ -28,6 +32,40 @@ def test_tasks_get_small_parts_of_a_shuffle(spark):
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") in ("16m", "16777216b")
 
 
+def test_tasks_get_small_parts_of_a_file(spark):
+    session.configure(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") in ("16m", "16777216b")
+
+
+def test_logged_documents_do_not_wait_for_a_full_file(spark, tmp_path):
+    # Four made-up documents of 9 MB each: far fewer rows than a writer waits for by default.
+    docs = spark.range(1, 5, 1, 1).selectExpr(
+        "id as payload_id",
+        "timestamp'2026-07-20 01:00:00' as fetched_at",
+        "timestamp'2026-07-20 01:01:00' as landed_at",
+        "'' as last_modified",
+        "transform(sequence(1, 400000), x -> named_struct('id', xxhash64(id, x), 'item', named_struct('id', 1),"
+        " 'quantity', xxhash64(x, id), 'unit_price', xxhash64(x), 'time_left', 'LONG')) as auctions",
+    )
+    layout = pipeline.StreamLayout(str(tmp_path))
+    pipeline._append_to_log(docs, layout)
+    (file,) = glob.glob(f"{layout.landed}/*/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
+
+
+def test_documents_of_a_batch_are_found_without_a_shuffle(spark, tmp_path):
+    layout = pipeline.StreamLayout(str(tmp_path))
+    pipeline._append_to_log(two_polls(spark), layout)
+    with_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pieces = pipeline._pieces_of(pipeline._read_log(spark, layout), two_polls(spark).select("fetched_at").distinct())
+        assert not any("SortMergeJoin" in x for x in plan(pieces))
+        assert sorted(r.payload_id for r in pieces.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_limit)
+
+
 def test_offers_are_dealt_by_key_before_they_are_reduced(spark):
     offers = ingest.basket_offers(two_polls(spark), pr.basket(spark))
     lines = plan(ingest.first_offers(offers))
