@@ -8,6 +8,7 @@ import payload_rows as pr
 import pyarrow.parquet as pq
 from listing_analytics import session
 from listing_analytics.operators import ingest
+from listing_analytics.sources.tables import Tables
 from listing_analytics.streaming import pipeline
 
 
@@ -85,3 +86,9 @@ def test_summary_needs_each_listing_once(spark):
     summary = ingest.ingest_summary(two_polls(spark).union(two_polls(spark)), pr.basket(spark))
     assert not any("Expand" in x for x in plan(summary))
     assert [(r.n_rows, r.n_items) for r in summary.collect()] == [(2, 2), (2, 2)]
+
+
+def test_tables_of_documents_are_read_through_small_buffers(spark, tmp_path):
+    two_polls(spark).write.parquet(f"{tmp_path}/poll_payloads.parquet")
+    options = Tables(spark, str(tmp_path)).poll_payloads._jdf.queryExecution().analyzed().relation().options()
+    assert options.get("parquet.hadoop.vectored.io.enabled").get() == "false"
