@@ -7,7 +7,7 @@ import glob
 import payload_rows as pr
 import pyarrow.parquet as pq
 from listing_analytics import session
-from listing_analytics.operators import ingest
+from listing_analytics.operators import ingest, payloads
 from listing_analytics.sources.tables import Tables
 from listing_analytics.streaming import pipeline
 
@@ -92,3 +92,16 @@ def test_tables_of_documents_are_read_through_small_buffers(spark, tmp_path):
     two_polls(spark).write.parquet(f"{tmp_path}/poll_payloads.parquet")
     options = Tables(spark, str(tmp_path)).poll_payloads._jdf.queryExecution().analyzed().relation().options()
     assert options.get("parquet.hadoop.vectored.io.enabled").get() == "false"
+
+
+def test_long_documents_are_logged_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipeline, "LISTINGS_A_ROW", 2)
+    lists = [[pr.auction(i, 1) for i in range(5)], [pr.auction(9, 2)], [], None]
+    docs = pr.payloads(spark, [pr.document(i, pr.t(i), pr.t(i, 1), pr.header(pr.t(1)), x) for i, x in enumerate(lists)])
+    layout = pipeline.StreamLayout(str(tmp_path))
+    pipeline._append_to_log(docs, layout)
+    log = pipeline._read_log(spark, layout)
+    sizes = sorted((r.payload_id, r.n) for r in log.selectExpr("payload_id", "coalesce(size(auctions), -1) as n").collect())
+    assert sizes == [(0, 1), (0, 2), (0, 2), (1, 1), (2, 0), (3, -1)]
+    place = ["payload_id", "pos", "auction_id"]
+    assert sorted(payloads.exploded(log).select(*place).collect()) == sorted(payloads.exploded(docs).select(*place).collect())
