@@ -10,6 +10,7 @@ from listing_analytics import session
 from listing_analytics.operators import ingest, payloads
 from listing_analytics.sources.tables import Tables
 from listing_analytics.streaming import pipeline
+from pyspark.sql import functions as F
 
 
 def plan(df) -> list[str]:
@@ -105,3 +106,18 @@ def test_long_documents_are_logged_in_parts(spark, tmp_path, monkeypatch):
     assert sizes == [(0, 1), (0, 2), (0, 2), (1, 1), (2, 0), (3, -1)]
     place = ["payload_id", "pos", "auction_id"]
     assert sorted(payloads.exploded(log).select(*place).collect()) == sorted(payloads.exploded(docs).select(*place).collect())
+
+
+def test_documents_of_a_batch_are_read_twice(spark, tmp_path):
+    layout = pipeline.StreamLayout(str(tmp_path))
+    pipeline.create_tables(spark, layout, pr.history(spark, [(pr.t(1), 9, 1, 1, 100)]), pr.lookup(spark))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(time):
+        read.add(1)
+        return time
+
+    counted = F.udf(count, "timestamp").asNondeterministic()
+    batch = two_polls(spark).withColumn("fetched_at", counted("fetched_at"))
+    pipeline.process_batch(batch, 0, layout, pr.basket(spark), pr.lookup(spark))
+    assert read.value == 2 * 2
