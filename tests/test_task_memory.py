@@ -108,7 +108,7 @@ def test_long_documents_are_logged_in_parts(spark, tmp_path, monkeypatch):
     assert sorted(payloads.exploded(log).select(*place).collect()) == sorted(payloads.exploded(docs).select(*place).collect())
 
 
-def test_documents_of_a_batch_are_read_twice(spark, tmp_path):
+def test_documents_of_a_batch_are_read_twice_and_their_listings_wait_on_disk(spark, tmp_path, monkeypatch):
     layout = pipeline.StreamLayout(str(tmp_path))
     pipeline.create_tables(spark, layout, pr.history(spark, [(pr.t(1), 9, 1, 1, 100)]), pr.lookup(spark))
     read = spark.sparkContext.accumulator(0)
@@ -119,5 +119,9 @@ def test_documents_of_a_batch_are_read_twice(spark, tmp_path):
 
     counted = F.udf(count, "timestamp").asNondeterministic()
     batch = two_polls(spark).withColumn("fetched_at", counted("fetched_at"))
+    kept = {}
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, level: kept.update({tuple(df.columns): level}) or persist(df, level))
     pipeline.process_batch(batch, 0, layout, pr.basket(spark), pr.lookup(spark))
     assert read.value == 2 * 2
+    assert [level.useMemory for columns, level in kept.items() if "pos" in columns] == [False]
